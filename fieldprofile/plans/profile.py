@@ -113,6 +113,41 @@ class Profiler:
         return pivot_quartiles(found, ["cid"], QUARTILE_COLUMNS)
 
     # ------------------------------------------------------------------ report rows
+    def metrics(self) -> DataFrame:
+        """Order-free metrics of every profiled column with its key; empty tables give 0s."""
+        cols = self.source.columns_frame()
+        out = cols.join(self.stats, "cid", "left")
+        return out.select(
+            "cid",
+            "table_schema",
+            "table_name",
+            "field",
+            "ordinal_position",
+            F.coalesce("rec_count", F.lit(0)).cast("long").alias("rec_count"),
+            F.coalesce("fill_count", F.lit(0)).cast("long").alias("fill_count"),
+            "fill_rate",
+            F.coalesce("cardinality", F.lit(0)).cast("long").alias("cardinality"),
+            "min_length",
+            "max_length",
+            "ave_length",
+            F.coalesce("is_numeric", F.lit(0)).cast("int").alias("is_numeric"),
+            F.coalesce("is_timestamp", F.lit(0)).cast("int").alias("is_timestamp"),
+            "numeric_min",
+            "numeric_max",
+            "timestamp_min",
+            "timestamp_max",
+        )
+
+    def keyed(self, frame: DataFrame) -> DataFrame:
+        """Attach table_schema, table_name and field to a frame keyed by cid."""
+        return self.source.with_keys(frame).drop("cid")
+
+    def release(self) -> None:
+        """Drop the persisted intermediate frames of this run."""
+        for name in ("groups", "stats"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
+
     def _assemble(self, with_moments: bool, with_quartiles: bool) -> DataFrame:
         cols = self.source.columns_frame()
         out = cols.join(self.stats, "cid", "left")

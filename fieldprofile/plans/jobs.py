@@ -20,6 +20,7 @@ from fieldprofile.operators.frequencies import cell_patterns, truncated_values
 from fieldprofile.operators.quartiles import positional_quartiles as positional_quartile_values
 from fieldprofile.options import ProfileOptions
 from fieldprofile.plans.profile import Profiler
+from fieldprofile.plans.resumable import ResumableRun, catalog_tables
 from fieldprofile.plans.store import ReportStore
 from fieldprofile.report import KEY
 from fieldprofile.session import work_dir
@@ -575,3 +576,14 @@ def approximate_report(p: Profiler) -> DataFrame:
         "popular_patterns",
         "rare_patterns",
     ).orderBy(*KEY_COLS)
+
+
+def resumable_schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile schemas staff and store table by table into the stored report, resumably."""
+    root = work_dir(spark, "resumable_schema_profile")
+    store = ReportStore(spark, f"{root}/report")
+    store.publish(stored_report(spark, base_dir))
+    run = ResumableRun(spark, store, f"{root}/progress")
+    tables = catalog_tables(catalog(spark, base_dir), PROFILED_SCHEMAS)
+    run.run(tables, lambda schema, table: source(spark, base_dir, schema, table))
+    return store.read()

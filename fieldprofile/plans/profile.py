@@ -42,6 +42,18 @@ class Profiler:
         self.source = source
         self.options = options or ProfileOptions()
 
+    @classmethod
+    def from_frequencies(
+        cls, source: ProfileSource, frequencies: DataFrame, options: ProfileOptions | None = None
+    ) -> Profiler:
+        """A profiler over an already counted frequency table (as frequency_table returns).
+
+        Streaming runs keep that table as their state and profile it after every batch.
+        """
+        profiler = cls(source, options)
+        profiler.__dict__["groups"] = materialize(freq_ops.describe_groups(frequencies))
+        return profiler
+
     # ------------------------------------------------------------------ shared inputs
     @cached_property
     def cells(self) -> DataFrame:

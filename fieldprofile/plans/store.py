@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldprofile.report import KEY, REPORT_COLUMNS, REPORT_SCHEMA
 
@@ -42,13 +43,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-class ReportStore:
-    """A stored report kept as atomically published snapshots under `root`."""
+class SnapshotStore:
+    """A table kept as atomically published snapshots under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = KEY):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = list(key)
+        self.schema = schema
 
     # ------------------------------------------------------------------ reading
     def snapshots(self) -> list[str]:
@@ -61,11 +62,16 @@ class ReportStore:
         return f"{self.root}/{snaps[-1]}" if snaps else None
 
     def read(self) -> DataFrame:
-        """The current report; an empty report when nothing was published yet."""
+        """The current table; empty (with the store's schema) when nothing was published."""
         path = self.current_path()
         if path is None:
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(path)
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing published under {self.root}")
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(path)
 
     # ------------------------------------------------------------------ writing
     def _next_name(self) -> str:
@@ -73,13 +79,25 @@ class ReportStore:
         seq = int(_SNAPSHOT.match(snaps[-1]).group(1)) + 1 if snaps else 0
         return f"snapshot-{seq:012d}-{uuid.uuid4().hex[:12]}"
 
-    def publish(self, report: DataFrame) -> str:
-        """Write a complete report as the new current snapshot and return its path."""
+    def _shape(self, frame: DataFrame) -> DataFrame:
+        if self.schema is None:
+            return frame
+        return frame.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def publish(self, frame: DataFrame) -> str:
+        """Write a complete table as the new current snapshot and return its path."""
         path = f"{self.root}/{self._next_name()}"
-        rows = report.select(*[F.col(c).cast(REPORT_SCHEMA[c].dataType) for c in REPORT_COLUMNS])
-        rows.write.mode("errorifexists").parquet(path)
+        self._shape(frame).write.mode("errorifexists").parquet(path)
         return path
 
+
+class ReportStore(SnapshotStore):
+    """A stored report kept as atomically published snapshots under `root`."""
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = KEY):
+        super().__init__(spark, root, REPORT_SCHEMA)
+        self.key = list(key)
+
     def replace(self, report: DataFrame) -> str:
         """Mode table: the stored report becomes exactly these rows."""
         return self.publish(report)

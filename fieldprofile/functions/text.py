@@ -27,10 +27,6 @@ MASK_TO_FOLDED = "9" * 10 + "a" * 52
 
 TRUNCATION_MARK = "..."
 
-# Java prints doubles below 1e-3 or from 1e7 on in exponent form, e.g. 1.0E-5 or 1.23E8.
-_EXPONENT_FORM = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-
-
 def qcol(name: str) -> Column:
     """Refer to a column by its exact name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -40,36 +36,31 @@ def plain_float_text(c: Column) -> Column:
     """Shortest round-trip digits of a float or double, written without an exponent.
 
     Whole values keep '.0' (12.0, 10000000.0), 1e-05 prints as 0.00001, negative zero as 0.0,
-    NaN as NaN and infinities as Infinity / -Infinity.
+    NaN as NaN and infinities as Infinity / -Infinity. Java prints exponent form exactly below
+    1e-3 and from 1e7 on, so the common path is a single cast; the rare exponent path is kept
+    small so the generated code of a wide table stays compact.
     """
     s = c.cast("string")
-    sign = F.regexp_extract(s, _EXPONENT_FORM, 1)
-    trimmed = F.regexp_replace(
-        F.concat(F.regexp_extract(s, _EXPONENT_FORM, 2), F.regexp_extract(s, _EXPONENT_FORM, 3)),
-        "0+$",
-        "",
-    )
-    digits = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
-    exp = F.regexp_extract(s, _EXPONENT_FORM, 4).try_cast("int")
-    int_len = exp + F.lit(1)
-    # Exponent >= 0: the first exp+1 digits, zero padded, are the integer part.
+    # 1.2340E-5 -> digits "1234", exponent -5, sign from the number.
+    digits = F.regexp_replace(s, r"^-?([0-9])\.([0-9]*?)0*E.*$", "$1$2")
+    exp = F.substring_index(s, "E", -1).try_cast("int")
+    sign = F.when(c < 0, F.lit("-")).otherwise(F.lit(""))
     large = F.concat(
         sign,
-        F.rpad(digits, int_len, "0"),
+        F.rpad(digits, exp + 1, "0"),
         F.lit("."),
-        F.when(
-            F.length(digits) > int_len, F.substring(digits, int_len + 1, F.length(digits))
-        ).otherwise(F.lit("0")),
+        F.coalesce(F.nullif(F.substring(digits, exp + 2, 400), F.lit("")), F.lit("0")),
     )
-    # Exponent < 0: zeros after the point, then the digits.
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.when(exp >= 0, large).otherwise(small)
+    plain_range = (F.abs(c) >= 1e-3) & (F.abs(c) < 1e7)
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
+        F.when(plain_range, s)
+        .when(c.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(c), F.lit("NaN"))
         .when(c == 0, F.lit("0.0"))
-        .when(s.contains("E"), expanded)
-        .otherwise(s)
+        .when(F.abs(c) == float("inf"), s)
+        .when(exp >= 0, large)
+        .otherwise(small)
     )
 
 

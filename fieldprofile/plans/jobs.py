@@ -82,6 +82,14 @@ def _metric(spark: SparkSession, base_dir: str, *cols: str, where=None) -> DataF
     return metrics.select(*KEY_COLS, *cols)
 
 
+def parquet_tables(
+    spark: SparkSession, base_dir: str, table_names: Iterable[str], table_schema: str = "files"
+) -> ProfileSource:
+    """Every column of the named `<table>.parquet` files of a folder, without a catalog."""
+    load = parquet_table_loader(spark, base_dir)
+    return ProfileSource.from_frames(spark, {(table_schema, t): load(table_schema, t) for t in table_names})
+
+
 # ---------------------------------------------------------------------- single metrics
 def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of each profiled column's table, NULL cells and repeated rows included."""

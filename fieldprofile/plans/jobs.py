@@ -43,6 +43,13 @@ IDENTIFYING_COLUMNS = (
 
 KEY_COLS = list(KEY)
 
+# The shared tables of a test folder besides the operational schemas: a star schema, an event
+# stream, documents, embeddings, web pages and chat turns (63 columns).
+SHARED_TABLES = (
+    "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events",
+    "documents", "embeddings", "pages", "benchmark", "labels", "conversations",
+)
+
 
 # ---------------------------------------------------------------------- shared inputs
 def catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -463,6 +470,11 @@ def base_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def profile_shared_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full report of every column of the folder's shared tables, without a catalog."""
+    return Profiler(parquet_tables(spark, base_dir, SHARED_TABLES)).report()
+
+
 def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 24 report columns of every column of staff.pay_records."""
     return profiler(spark, base_dir, schemas="staff", table_name="pay_records").profile()

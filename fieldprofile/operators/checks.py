@@ -82,9 +82,12 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     norm = df.select(*_normalized(df))
     hashed = norm.select("*", F.xxhash64(*[qcol(c) for c in norm.columns]).alias("_h"))
     per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    zero = F.lit(0).cast("long")
     summary = per_hash.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rec_count"),
-        F.coalesce(F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)), F.lit(0)).cast("long").alias("_single"),
+        F.coalesce(F.sum("_n"), zero).cast("long").alias("rec_count"),
+        F.coalesce(F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)), zero).cast("long").alias("_single"),
+        zero.alias("_groups"),
+        zero.alias("repeated_groups"),
     )
     shared = per_hash.where(F.col("_n") > 1).select("_h")
     full = (
@@ -92,19 +95,26 @@ def repeated_rows(df: DataFrame) -> DataFrame:
         .groupBy(*[qcol(c) for c in norm.columns])
         .agg(F.count(F.lit(1)).alias("_n"))
         .agg(
+            zero.alias("rec_count"),
+            zero.alias("_single"),
             F.count(F.lit(1)).cast("long").alias("_groups"),
-            F.coalesce(F.sum(F.when(F.col("_n") > 1, 1).otherwise(0)), F.lit(0)).cast("long").alias("repeated_groups"),
+            F.coalesce(F.sum(F.when(F.col("_n") > 1, 1).otherwise(0)), zero).cast("long").alias("repeated_groups"),
         )
     )
-    return summary.crossJoin(full).select(
-        "rec_count",
-        (F.col("_single") + F.col("_groups")).alias("distinct_rows"),
-        "repeated_groups",
+    # Two one-row summaries, added up.
+    return summary.unionByName(full).agg(
+        F.sum("rec_count").alias("rec_count"),
+        (F.sum("_single") + F.sum("_groups")).alias("distinct_rows"),
+        F.sum("repeated_groups").alias("repeated_groups"),
     )
 
 
 def minimal_unique_sets(
-    df: DataFrame, columns: Sequence[str], max_size: int = 3
+    df: DataFrame,
+    columns: Sequence[str],
+    max_size: int = 3,
+    distinct_counts: Sequence[int] | None = None,
+    row_count: int | None = None,
 ) -> list[tuple[str, ...]]:
     """Every minimal set of up to max_size columns whose values identify each row.
 
@@ -112,7 +122,9 @@ def minimal_unique_sets(
     candidate contributes a 64-bit hash of its cells' text forms, and all candidates are
     grouped in one shuffle by (candidate, hash); a candidate whose hashes are all distinct is
     unique. Candidates with a repeated hash are re-checked on the full text forms, so a hash
-    collision never decides the answer. Returns sets in the given column order.
+    collision never decides the answer. With distinct_counts (per column, NULL counted as a
+    value) and row_count, a set whose counts multiply to fewer than row_count cannot be unique
+    and is dropped without a shuffle. Returns sets in the given column order.
     """
     if repeated_rows(df).first()["repeated_groups"] > 0:
         return []  # two equal rows agree on every column set
@@ -126,6 +138,7 @@ def minimal_unique_sets(
             combo
             for combo in combinations(range(len(columns)), size)
             if not any(set(u) <= set(combo) for u in unique)
+            and _may_be_unique(combo, distinct_counts, row_count)
         ]
         if not candidates:
             continue
@@ -134,6 +147,17 @@ def minimal_unique_sets(
     return [tuple(columns[i] for i in combo) for combo in unique]
 
 
+def _may_be_unique(combo, distinct_counts, row_count) -> bool:
+    if distinct_counts is None or row_count is None:
+        return True
+    product = 1
+    for i in combo:
+        product *= distinct_counts[i]
+        if product >= row_count:
+            return True
+    return False
+
+
 def _cell_key(i: int):
     # The NULL flag keeps (NULL, 'x') apart from ('x', NULL) in the hash.
     return [F.col(f"c{i}").isNull(), F.coalesce(F.col(f"c{i}"), F.lit(""))]

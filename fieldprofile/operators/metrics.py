@@ -51,6 +51,7 @@ def column_stats(groups: DataFrame, precision: int = 4, ignore_blanks: bool = Fa
         F.col("fill_count").cast("long").alias("fill_count"),
         ratio_half_up(F.col("fill_count"), F.col("rec_count"), precision).alias("fill_rate"),
         F.col("cardinality").cast("long").alias("cardinality"),
+        (F.col("rec_count") - F.col("_nonnull")).cast("long").alias("null_count"),
         F.col("min_length").cast("long").alias("min_length"),
         F.col("max_length").cast("long").alias("max_length"),
         ratio_half_up(F.col("_len_sum"), F.col("_nonnull"), precision).alias("ave_length"),
@@ -79,8 +80,8 @@ def numeric_moments(groups: DataFrame, stats: DataFrame, precision: int = 4, ign
         .groupBy("cid")
         .agg(
             F.sum(F.col("n") * (F.col("x") - F.col("_mean")) * (F.col("x") - F.col("_mean"))).alias("_m2"),
-            F.first("_mean").alias("_mean"),
-            F.first("_x_n").alias("_x_n"),
+            F.max("_mean").alias("_mean"),
+            F.max("_x_n").alias("_x_n"),
         )
     )
     return centred.select(

@@ -380,12 +380,25 @@ def repeated_row_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_combination_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Minimal sets of up to three columns that identify every row of each table."""
+    """Minimal sets of up to three columns that identify every row of each table.
+
+    Distinct counts from the profile prune sets that cannot be unique before any shuffle.
+    """
     src = source(spark, base_dir)
+    p = Profiler(src)
+    # One small row per column.
+    counts = {
+        r.cid: (r.cardinality + (1 if r.null_count else 0), r.rec_count)
+        for r in p.stats.select("cid", "cardinality", "null_count", "rec_count").collect()
+    }
     rows = []
-    for table in src.tables:
-        for combo in checks.minimal_unique_sets(table.frame, table.fields, 3):
+    for tid, table in enumerate(src.tables):
+        cols = src.table_columns(tid)
+        distinct = [counts.get(c.cid, (0, 0))[0] for c in cols]
+        n = max((counts.get(c.cid, (0, 0))[1] for c in cols), default=0)
+        for combo in checks.minimal_unique_sets(table.frame, table.fields, 3, distinct, n):
             rows.append((table.table_schema, table.table_name, list(combo)))
+    p.release()
     return spark.createDataFrame(rows, "table_schema string, table_name string, columns array<string>")
 
 

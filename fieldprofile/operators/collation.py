@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldprofile.functions.text import truncated_pattern, truncate_text
 from fieldprofile.operators.topk import LIST_SEPARATOR
+from fieldprofile.session import materialize
 
 COLLATION = "UNICODE_CI_AI"
 
@@ -38,11 +39,12 @@ def collated_profile(
     """Cardinality, modes and patterns with text compared under a collation.
 
     Input: (cid, v). Output: cid, cardinality, modes, popular_patterns, rare_patterns.
-    Cells are first counted per binary value (map-side combined); the collated groups are then
-    formed from those distinct values, so each collated regroup shuffles distinct values only.
+    Cells are first counted per binary value (map-side combined) and kept; the collated groups
+    are then formed from those distinct values, so each collated regroup shuffles distinct
+    values only and the source is scanned once.
     Patterns fold every ASCII letter to 'a' before they are compared.
     """
-    distinct = cells.groupBy("cid", "v").agg(F.count(F.lit(1)).alias("n"))
+    distinct = materialize(cells.groupBy("cid", "v").agg(F.count(F.lit(1)).alias("n")))
     keyed = distinct.select(
         "cid",
         "v",

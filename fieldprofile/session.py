@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -15,7 +16,9 @@ class NoSharedFolderError(RuntimeError):
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any.
 
-    Reads spark.checkpoint.dir, or the directory set with SparkContext.setCheckpointDir.
+    Reads spark.checkpoint.dir, or the directory set with SparkContext.setCheckpointDir. A
+    local-mode session that names none gets a fresh temporary folder, since its one machine is
+    the whole cluster; a cluster session without one gets None.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,6 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fieldprofile-"))
+        return sc.getCheckpointDir()
     return None
 
 

@@ -1,7 +1,7 @@
 """Quartiles taken in stored row order.
 
-The reference behaviour numbers rows in scan order and reads the values at ranks
-round(N * j / 4). Spark has no stable scan order, so the caller names a unique ordering key.
+Rows are numbered in stored order and the values at ranks round(N * j / 4) are read. Spark has
+no stable scan order, so the caller names a unique ordering key that defines it.
 The three wanted rows are located with the same range-partitioned rank selection as numeric
 quartiles (weight 1 per row), then fetched with a broadcast semi-join of at most three keys.
 """

@@ -5,6 +5,7 @@ from fieldprofile.operators import checks
 
 
 def test_repeated_rows_treat_null_and_nan_as_equal(spark):
+    # Made-up rows for the test.
     nan = float("nan")
     rows = [(1, None, nan), (1, None, nan), (2, "a", 0.0), (2, "a", -0.0), (3, "b", 1.0)]
     df = spark.createDataFrame(rows, "a int, b string, c double")
@@ -25,6 +26,7 @@ def brute_minimal_sets(rows, ncols, max_size=3):
 
 
 def test_minimal_unique_sets_match_brute_force(spark):
+    # Made-up random rows for the test.
     rng = random.Random(7)
     rows = list({(i, rng.randint(0, 3), rng.choice(["x", "y", None]), rng.randint(0, 1), i % 5) for i in range(40)})
     cols = ["id", "a", "b", "c", "d"]

@@ -14,6 +14,7 @@ EDGE_SCHEMA = (
 
 @pytest.fixture(scope="module")
 def edge_report(spark):
+    # Made-up rows for the test: names, codes and texts are invented.
     long_text = ["é" * 60, "x" * 101, "x" * 100 + "y", "x" * 100, "a", "a", "a", "b"]
     num_text = ["10", "9", "-2.5", "+7", "100", "9", "3", "0"]
     num_null = [1, 2, None, 4, 5, 6, 7, 8]

@@ -6,6 +6,7 @@ from fieldprofile.session import work_dir
 
 
 def report_rows(spark, keys, rec_count):
+    # Made-up report rows for the test.
     rows = []
     for table, field in keys:
         row = {c: None for c in REPORT_COLUMNS}

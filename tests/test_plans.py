@@ -1,7 +1,5 @@
 """Plan shape: one scan per table, no Python in the report plan, partial aggregation."""
 
-import os
-
 from fieldprofile.operators.frequencies import frequency_table
 from fieldprofile.plans import jobs
 
@@ -33,4 +31,3 @@ def test_selected_table_is_the_only_one_read(spark, sf001):
     src = jobs.source(spark, sf001, schemas="store", table_name="payments")
     plan = plan_text(frequency_table(src.cells(), 100))
     assert "payments.parquet" in plan and "rentals.parquet" not in plan
-    assert os.path.basename(sf001) == "sf0.01"

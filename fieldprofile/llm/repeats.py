@@ -6,17 +6,18 @@ original text, not on what is left of the others.
 
 The work is a generalised suffix array cut into independent pieces:
 
-1. Every window of `length` bytes is assigned to the smallest hash among the short grams inside
+1. A text that is an earlier one as a whole is one long repeat. Only the first of equal texts goes on.
+2. Every window of `length` bytes is assigned to the smallest hash among the short grams inside
    it. Equal windows hold equal grams, so they get the same hash wherever they occur, and windows
    can be dealt out by that hash without separating two copies. Neighbouring windows mostly share
    their hash; such a run is a *segment*, about seventy bytes long.
-2. Segments whose hash occurs once in the whole corpus cannot hold a repeated window. Only hashes
+3. Segments whose hash occurs once in the whole corpus cannot hold a repeated window. Only hashes
    travel to find that out, so the text of unrepeated passages is never sent anywhere.
-3. The other segments meet in buckets. Each bucket sorts its windows into a suffix array with
+4. The other segments meet in buckets. Each bucket sorts its windows into a suffix array with
    common-prefix lengths and scans it with a stack, which visits the nodes of the common-prefix
    interval tree. A group whose copies all have the same byte before them is part of a longer
    group and is skipped; the others are the maximal repeats, with all their occurrences.
-4. Each occurrence outside the group's earliest document is a span to remove.
+5. Each occurrence outside the group's earliest document is a span to remove.
 
 A passage shared by a third of all documents does not flood a bucket: every input batch resolves
 its own copies first and sends one occurrence, that of its smallest document.
@@ -36,6 +37,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldprofile.session import materialize
+
 GRAM = 16
 #: Bytes handled at once by the vectorised steps; bounds memory whatever the length of a text.
 SLICE = 1 << 20
@@ -54,7 +57,7 @@ def remove_repeats(
     """One row per document: doc_id, text, kept, body, spans.
 
     body holds the bytes that stay, spans the removed stretches (start and stop, in bytes), and
-    kept is a struct of the columns named in the argument.
+    kept is a struct of the columns named in the argument, if any.
     """
     texts = _texts(docs, id_col, text_col, kept)
     spans = (
@@ -82,15 +85,6 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             yield from _segment_batches(batch, length, buckets)
 
-    repeated = (
-        texts.select("doc_id", "text")
-        .mapInArrow(segment_rows, _SEGMENT_ROWS)
-        .groupBy("bucket")
-        .applyInArrow(_repeated_segments, _REPEATED_ROWS)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "windows", "bucket")).alias("found"))
-    )
-
     def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _text_batches(batch, length)
@@ -98,20 +92,37 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
     def scan(table: pa.Table) -> pa.Table:
         return _scan_bucket(table, length)
 
-    return (
-        texts.join(repeated, "doc_id")
+    whole = materialize(_whole_copies(texts), reliable=True)
+    distinct = texts.join(whole, "doc_id", "left_anti")
+    repeated = (
+        distinct.mapInArrow(segment_rows, _SEGMENT_ROWS)
+        .groupBy("bucket")
+        .applyInArrow(_repeated_segments, _REPEATED_ROWS)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "windows", "bucket")).alias("found"))
+    )
+    parts = (
+        distinct.join(repeated, "doc_id")
         .mapInArrow(text_rows, _TEXT_ROWS)
         .groupBy("bucket")
         .applyInArrow(scan, _SPAN_ROWS)
     )
+    return parts.union(whole.where(F.col("size") >= length).select("doc_id", F.lit(0), "size"))
+
+
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """doc_id, size of the documents whose text is that of an earlier one."""
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("size"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    return digests.join(first.where("n > 1"), "digest").where("doc_id > first").select("doc_id", "size")
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str, kept: Sequence[str] = ()) -> DataFrame:
-    # Both joins with the texts read the same columns, so Spark moves the texts only once.
+    # All joins with the texts read the same columns, so Spark moves the texts only once.
     return docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
-        F.struct(*(kept or [F.lit(None).cast("int").alias("none")])).alias("kept"),
+        *([F.struct(*kept).alias("kept")] if kept else []),
     ).where("doc_id IS NOT NULL")
 
 
@@ -149,14 +160,15 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
         yield row, begins + low, last - begins, smallest[begins]
 
 
-def _gram_hashes(part: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the GRAM bytes that start at each position."""
+def _gram_hashes(part: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """A 64-bit hash of the `size` bytes that start at each position."""
     value, width = part.astype(np.uint64) + np.uint64(1), 1
     with np.errstate(over="ignore"):
-        while width < GRAM:
-            factor = np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64))
-            value = value[:-width] * factor + value[width:]
-            width *= 2
+        while width < size:
+            # The last step may overlap: both parts together still tell all bytes.
+            step = min(width, size - width)
+            value = value[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64)) + value[step:]
+            width += step
         value ^= value >> np.uint64(32)
         value *= np.uint64(0xD6E8FEB86659FD93)
         value ^= value >> np.uint64(32)
@@ -234,7 +246,7 @@ def _repeated_segments(table: pa.Table) -> pa.Table:
 def _text_batches(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """Repeated segments with their text, each distinct text once, by its smallest document."""
     ids = batch.column(0).to_numpy()
-    texts, found = batch.column(1), batch.column(3)
+    texts, found = batch.column("text"), batch.column("found")
     earliest: dict[bytes, int] = {}
     rows: dict[int, list] = {}
     done: list[tuple[int, int, int]] = []
@@ -301,7 +313,10 @@ def later_copies(
     body holds segments of the given sizes end to end. Returns, for each occurrence, its segment,
     the offset in the segment and the number of repeated bytes.
     """
-    order, prefix, at, segment, left = suffix_array(body, sizes, length)
+    at, segment, left = windows_of(body, sizes, length)
+    open_ = _extendable(body, at, left, doc[segment], length)
+    at, segment, left = at[open_], segment[open_], left[open_]
+    order, prefix = suffix_array(body, at, np.cumsum(sizes)[segment])
     which, first, size = [], [], []
     begins = np.cumsum(sizes) - sizes
     for group in maximal_repeats(prefix, left[order], doc[segment[order]], length):
@@ -313,24 +328,45 @@ def later_copies(
     return tuple(np.array(x, np.int64) for x in (which, first, size))
 
 
-def suffix_array(body: np.ndarray, sizes: np.ndarray, length: int) -> tuple:
-    """Suffixes of at least `length` bytes in text order, with common-prefix lengths.
-
-    Returns the order, the length of the prefix each suffix shares with the one before it, and for
-    every suffix (unordered) its position, segment and the byte before it (-1 at a segment's start).
-    """
-    ends = np.cumsum(sizes)
+def windows_of(body: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position, segment and preceding byte (-1 at a segment's start) of all windows."""
     windows = sizes - length + 1
     segment = np.repeat(np.arange(len(sizes)), windows)
     at = np.arange(int(windows.sum())) - np.repeat(np.cumsum(windows) - windows, windows)
-    left_edge = at == 0
-    at += (ends - sizes)[segment]
-    room = ends[segment] - at
+    first = at == 0
+    at += (np.cumsum(sizes) - sizes)[segment]
+    return at, segment, np.where(first, -1, body[np.maximum(at - 1, 0)].astype(np.int64))
+
+
+def _extendable(body: np.ndarray, at: np.ndarray, left: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
+    """Windows that may begin a maximal repeat of several documents.
+
+    Copies that all have the same byte before them belong to a longer repeat that begins there, so
+    they need no place in the suffix array. Windows are grouped by hash: should two differing ones
+    share it, they stay, and the suffix array tells them apart.
+    """
+    mark = _gram_hashes(body, length)[at]
+    order = np.argsort(mark)
+    begins = np.flatnonzero(np.append(True, np.diff(mark[order]) != 0))
+    left, doc = left[order], doc[order]
+    keep = _diverse(left, begins) & (np.minimum.reduceat(doc, begins) != np.maximum.reduceat(doc, begins))
+    return order[np.repeat(keep, np.diff(begins, append=len(order)))]
+
+
+def _diverse(left: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Left-extension diversity of each group: differing bytes before it, or an unknown one."""
+    least = np.minimum.reduceat(left, begins)
+    return (least != np.maximum.reduceat(left, begins)) | (least < 0)
+
+
+def suffix_array(body: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text order of the suffixes from `at` to `end`, and the prefix each shares with the last."""
+    room = end - at
     padded = np.concatenate([body, np.zeros(8, np.uint8)])
     words = np.zeros(len(body), np.uint64)
     for k in range(8):
         words = (words << np.uint64(8)) | padded[k : k + len(body)]
-    steps = -(-int(sizes.max()) // 8)
+    steps = -(-int(room.max(initial=0)) // 8)
 
     def word(i: np.ndarray, step: int) -> np.ndarray:
         """Bytes 8 * step and on of the suffixes i; bytes past a segment's end read as zero."""
@@ -365,8 +401,7 @@ def suffix_array(body: np.ndarray, sizes: np.ndarray, length: int) -> tuple:
             prefix[going] += differ < np.uint64(1 << 8 * k)
         going = going[differ == 0]
     prefix[1:] = np.minimum(prefix[1:], np.minimum(room[order[1:]], room[order[:-1]]))
-    left = np.where(left_edge, -1, body[np.maximum(at - 1, 0)].astype(np.int64))
-    return order, prefix, at, segment, left
+    return order, prefix
 
 
 def maximal_repeats(
@@ -382,11 +417,8 @@ def maximal_repeats(
     if not len(begins):
         return
     ends = np.append(begins[1:], len(prefix))
-    # Left-extension diversity: a group preceded everywhere by one byte is part of a longer one.
-    diverse = np.minimum.reduceat(left, begins) != np.maximum.reduceat(left, begins)
-    diverse |= np.minimum.reduceat(left, begins) < 0
     several = np.minimum.reduceat(doc, begins) != np.maximum.reduceat(doc, begins)
-    chosen = diverse & several
+    chosen = _diverse(left, begins) & several
     for low, high in zip(begins[chosen].tolist(), ends[chosen].tolist(), strict=True):
         ids, depths = doc[low:high].tolist(), [*prefix[low + 1 : high].tolist(), 0]
         # Open nodes of the tree from the root down: depth, smallest document, open occurrences.
@@ -411,7 +443,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
     for batch in batches:
         bodies, spans = [], []
-        for text, found in zip(batch.column(1), batch.column(3), strict=True):
+        for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
             text, merged = text.as_py().encode(), []
             if found.is_valid:
                 starts, stops = (x.to_numpy() for x in found.values.flatten())
@@ -424,8 +456,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bodies.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             spans.append([{"start": a, "stop": b} for a, b in merged])
         yield pa.record_batch(
-            [*batch.columns[:3], pa.array(bodies, pa.binary()), pa.array(spans, kind)],
-            names=["doc_id", "text", "kept", "body", "spans"],
+            [*batch.columns[:-1], pa.array(bodies, pa.binary()), pa.array(spans, kind)],
+            names=[*batch.schema.names[:-1], "body", "spans"],
         )
 
 

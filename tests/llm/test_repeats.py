@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from fieldprofile.llm.repeats import maximal_repeats, remove_repeats, suffix_array
+from fieldprofile.llm.repeats import maximal_repeats, remove_repeats, suffix_array, windows_of
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -84,8 +84,10 @@ def test_short_length_is_refused(spark):
 
 def test_repeat_groups_hold_every_occurrence():
     body = np.frombuffer(b"1a longer passage;2a longer passage;3a longer pass!!!", np.uint8)
-    order, prefix, at, segment, left = suffix_array(body, np.array([18, 18, 17]), 10)
-    doc = np.array([1, 2, 3])[segment[order]]
+    sizes = np.array([18, 18, 17])
+    at, segment, left = windows_of(body, sizes, 10)
+    order, prefix = suffix_array(body, at, np.cumsum(sizes)[segment])
+    doc = segment[order] + 1
     found = {
         (int(doc[rank]), int(at[order[rank]]) % 18, size)
         for group in maximal_repeats(prefix, left[order], doc, 10)

@@ -212,15 +212,18 @@ def _segment_batches(batch: pa.RecordBatch, length: int, buckets: int) -> Iterat
 
 def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """One binary value for each stretch of an array between two cuts."""
-    values = np.ascontiguousarray(values)
-    ends = (cuts * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(
-        pa.binary(), len(cuts) - 1, [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(values.tobytes())]
-    )
+    return pa.array([_planes(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then all second ones, and so on: far easier to compress."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    width = np.dtype(kind).itemsize
+    rows = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in table.column(name).to_pylist()]
+    return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel()
 
 
 def _repeated_segments(table: pa.Table) -> pa.Table:
@@ -274,9 +277,9 @@ def _text_batches(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
     for b, items in rows.items():
         parts["bucket"].append(b)
         parts["body"].append(b"".join(x[0] for x in items))
-        parts["doc"].append(np.array([x[1] for x in items], np.int64).tobytes())
-        parts["start"].append(np.array([x[2] for x in items], np.int32).tobytes())
-        parts["windows"].append(np.array([x[3] for x in items], np.uint16).tobytes())
+        parts["doc"].append(_planes(np.array([x[1] for x in items], np.int64)))
+        parts["start"].append(_planes(np.array([x[2] for x in items], np.int32)))
+        parts["windows"].append(_planes(np.array([x[3] for x in items], np.uint16)))
         parts["spans"].append(b"")
     if done:
         parts["spans"][-1] = np.array(done, np.int64).tobytes()
@@ -288,7 +291,7 @@ def _text_batches(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
 
 
 def _scan_bucket(table: pa.Table, length: int) -> pa.Table:
-    known = _unpacked(table, "spans", np.int64).reshape(-1, 3)
+    known = np.frombuffer(b"".join(table.column("spans").to_pylist()), np.int64).reshape(-1, 3)
     doc, start = _unpacked(table, "doc", np.int64), _unpacked(table, "start", np.int32)
     windows = _unpacked(table, "windows", np.uint16).astype(np.int64)
     which, first, size = [np.zeros(0, np.int64)] * 3

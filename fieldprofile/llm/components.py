@@ -21,7 +21,7 @@ def connected(links: DataFrame) -> DataFrame:
     links = links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b").select(
         F.greatest(a, b).alias("a"), F.least(a, b).alias("b")
     )
-    links, before = materialize(links.distinct(), reliable=True), None
+    links, before = materialize(links.distinct()), None
     while True:
         both = links.union(links.select(b.alias("a"), a.alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -40,7 +40,7 @@ def connected(links: DataFrame) -> DataFrame:
                 )
             ).alias("link")
         )
-        links = materialize(small.select("link.*").where("a <> b").distinct(), reliable=True)
+        links = materialize(small.select("link.*").where("a <> b").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(a.alias("node"), b.alias("root")).union(

@@ -46,7 +46,6 @@ def copy_groups(
             F.length("body").alias("size"),
             F.xxhash64(F.substring("body", 1, HEAD_CHARACTERS)).alias("head"),
         ),
-        reliable=True,
     )
     same_size = _repeated(measured, "size")
     same_head = _repeated(measured.join(same_size, "size", "left_semi"), "size", "head")
@@ -62,7 +61,7 @@ def copy_groups(
         F.length("text").alias("n_chars"),
         (digest if digest_all else F.when(F.col("n_chars").isNotNull(), digest)).alias("text_sha256"),
     )
-    hashed = materialize(hashed, reliable=True)
+    hashed = materialize(hashed)
     groups = (
         hashed.where("open")
         .groupBy("text_sha256")
@@ -73,8 +72,11 @@ def copy_groups(
         .where("members > 1")
         .select("text_sha256", (-F.col("best.rank")).alias("first_id"), "members")
     )
+    # Documents without a possible copy skip the join, where their missing digests would meet.
+    alone = hashed.where("NOT open").selectExpr("*", "doc_id AS first_id", "1L AS members")
+    placed = hashed.where("open").join(groups, "text_sha256", "left").select(*alone.columns).union(alone)
     keep_id = F.coalesce("first_id", "doc_id")
-    return hashed.join(groups, "text_sha256", "left").select(
+    return placed.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("members", F.lit(1).cast("long")).alias("group_size"),

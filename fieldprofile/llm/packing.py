@@ -52,7 +52,7 @@ def pack(
         .withColumn("part", F.explode(F.sequence(F.lit(0), ((F.col("tokens") - 1) / longest).cast("int"))))
         .select("doc_id", "part", size.cast("int").alias("n_tokens"))
     )
-    pieces = materialize(pieces, reliable=True)
+    pieces = materialize(pieces)
     histogram = pieces.groupBy("n_tokens").count().orderBy("n_tokens").toPandas()
     limits = best_limits(histogram.n_tokens.to_numpy(), histogram["count"].to_numpy(), buckets)
     slices = int(histogram["count"].sum()) // SLICE_ROWS + 1

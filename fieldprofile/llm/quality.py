@@ -105,7 +105,7 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             )
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
-    return materialize(texts.mapInArrow(run, "doc_id long, stats array<double>"), reliable=True)
+    return materialize(texts.mapInArrow(run, "doc_id long, stats array<double>"))
 
 
 def train(stats: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> QualityModel:
@@ -115,7 +115,7 @@ def train(stats: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col
         .groupBy(F.col(id_col).cast("long").alias("doc_id"))
         .agg(F.max(label_col).cast("double").alias("label"))
     )
-    rows = materialize(stats.join(known, "doc_id").select("stats", "label"), reliable=True)
+    rows = materialize(stats.join(known, "doc_id").select("stats", "label"))
     parts = [F.col("stats")[i] for i in range(len(STATISTICS))]
     moments = rows.agg(F.count("*"), *map(F.avg, parts), *map(F.stddev_pop, parts)).first()
     n = len(STATISTICS)

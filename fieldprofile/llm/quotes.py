@@ -43,9 +43,8 @@ def conversations(messages: DataFrame) -> DataFrame:
         .groupBy("mailbox", "message_id")
         .agg(F.max(F.struct(F.coalesce("text", F.lit("")).alias("text"), "sent", "role")).alias("m"))
         .select("mailbox", "message_id", "m.*"),
-        reliable=True,
     )
-    replies = materialize(reply_links(messages), reliable=True)
+    replies = materialize(reply_links(messages))
     placed = follow(replies)
     keys = ["mailbox", "message_id"]
     return (
@@ -123,7 +122,7 @@ def follow(replies: DataFrame) -> DataFrame:
     )
     before = None
     while True:
-        state = materialize(state, reliable=True)
+        state = materialize(state)
         total = state.agg(F.sum("depth")).first()[0]
         if total == before:
             return state

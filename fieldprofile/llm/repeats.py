@@ -92,7 +92,7 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
     def scan(table: pa.Table) -> pa.Table:
         return _scan_bucket(table, length)
 
-    whole = materialize(_whole_copies(texts), reliable=True)
+    whole = materialize(_whole_copies(texts))
     distinct = texts.join(whole, "doc_id", "left_anti")
     repeated = (
         distinct.mapInArrow(segment_rows, _SEGMENT_ROWS)

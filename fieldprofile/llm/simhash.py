@@ -41,14 +41,13 @@ def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3
 ) -> DataFrame:
     """doc_id, fingerprint (long), component_id (smallest id reachable over links) per document."""
-    prints = materialize(fingerprints(docs, id_col, text_col, shingle), reliable=True)
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected(links(distinct)).withColumnsRenamed({"node": "fingerprint"})
     placed = materialize(
         distinct.join(roots, "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
         ),
-        reliable=True,
     )
     named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(placed.join(named, "root"), "fingerprint").select(

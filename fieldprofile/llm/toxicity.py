@@ -57,7 +57,7 @@ def train(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # At most TRAINING_ROWS short rows are broadcast.
     sample = materialize(
-        texts.join(F.broadcast(known), "doc_id").select("text", "toxic"), reliable=True
+        texts.join(F.broadcast(known), "doc_id").select("text", "toxic")
     )
     rows, toxic = sample.agg(F.count("*"), F.coalesce(F.count_if("toxic"), F.lit(0))).first()
     if toxic in (0, rows):

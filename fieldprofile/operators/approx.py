@@ -6,10 +6,7 @@ map tasks combine their rows before a shuffle of one small row per column and ta
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldprofile.functions.text import NUMERIC_REGEX, truncate_text
@@ -21,76 +18,75 @@ THETA_LG_ENTRIES = 14
 
 # percentile_approx accuracy: the rank error is at most N / accuracy.
 PERCENTILE_ACCURACY = 10_000
+# Evenly spaced points of a column's values from which quartiles are picked.
+POINTS = 400
+# Distinct values that the most-frequent sketch follows per column; it is exact up to about that many.
+TRACKED_VALUES = 10_000
 
 
-def approx_cardinality(cells: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
-    """Estimated distinct non-NULL values per column: (cid, approx_cardinality).
-
-    A '#' is prefixed to every value because the sketch ignores empty strings, while '' is
-    a value here; NULL cells are skipped by the sketch.
-    """
+def _cardinality(lg_entries: int) -> Column:
+    # A '#' is prefixed because the sketch ignores empty strings, while '' is a value here.
     sketch = F.theta_sketch_agg(F.concat(F.lit("#"), F.col("v")), lg_entries)
-    return cells.groupBy("cid").agg(
-        F.theta_sketch_estimate(sketch).cast("long").alias("approx_cardinality")
-    )
+    return F.theta_sketch_estimate(sketch).cast("long").alias("approx_cardinality")
+
+
+def _points(accuracy: int) -> list[Column]:
+    x = F.col("v").try_cast("double")
+    fractions = [(i - 0.5) / POINTS for i in range(1, POINTS + 1)]
+    return [
+        F.min(F.coalesce(F.col("v").rlike(NUMERIC_REGEX), F.lit(False)).cast("int")).alias("_numeric"),
+        F.count(x).alias("_n"),
+        F.percentile_approx(x, fractions, accuracy).alias("_points"),
+    ]
+
+
+def _quartiles() -> list[Column]:
+    """The point nearest to each exact rank, floor((j * N + 2) / 4); a rank of 0 has no value."""
+    columns = []
+    for j, name in enumerate(("lower", "median", "upper"), start=1):
+        rank = F.floor((j * F.col("_n") + 2) / 4)
+        spot = F.floor(F.lit(POINTS) * rank / F.col("_n")).cast("int")
+        value = F.when((F.col("_numeric") == 1) & (rank > 0), F.get("_points", spot - 1))
+        columns.append(value.alias(name))
+    return columns
+
+
+def approx_cardinality(cells: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Estimated distinct non-NULL values per column: (cid, approx_cardinality)."""
+    return cells.groupBy("cid").agg(_cardinality(lg_entries))
 
 
 def approx_quartiles(cells: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Estimated quartiles of the columns whose every cell is a plain number.
 
-    Returns (cid, lower, median, upper). Type inference and the quantile sketch share one
-    aggregation: every value is one of the column's values and its rank is within
-    N / accuracy of the exact rank.
+    Returns (cid, lower, median, upper). Every value is one of the column's, and its rank is within
+    0.01 * N of the exact one, for columns of any length.
     """
-    x = F.col("v").try_cast("double")
-    agg = cells.groupBy("cid").agg(
-        F.min(F.coalesce(F.col("v").rlike(NUMERIC_REGEX), F.lit(False)).cast("int")).alias("_numeric"),
-        F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("_q"),
-    )
-    return agg.where(F.col("_numeric") == 1).select(
-        "cid",
-        F.col("_q")[0].alias("lower"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("upper"),
-    )
+    return cells.groupBy("cid").agg(*_points(accuracy)).where("_numeric = 1").select("cid", *_quartiles())
+
+
+def sketched_profile(cells: DataFrame) -> DataFrame:
+    """Estimated cardinality and quartiles in one pass: (cid, approx_cardinality, lower, median, upper)."""
+    sketches = cells.groupBy("cid").agg(_cardinality(THETA_LG_ENTRIES), *_points(PERCENTILE_ACCURACY))
+    return sketches.select("cid", "approx_cardinality", *_quartiles())
 
 
 def approx_modes(
-    cells: DataFrame,
-    max_char_length: int = 100,
-    k: int = 5,
-    candidates_per_task: int = 64,
+    cells: DataFrame, max_char_length: int = 100, k: int = 5, tracked: int = TRACKED_VALUES
 ) -> DataFrame:
-    """Estimated most frequent truncated values per column: (cid, modes, estimated counts).
+    """Estimated most frequent truncated values per column: (cid, modes, estimated_counts).
 
-    Each task counts the values of its own rows with pandas and keeps its most frequent
-    candidates_per_task values per column; the kept (value, count) pairs, at most that many
-    per column and task, are summed across tasks and ranked. A value frequent enough to matter
-    is among the candidates of nearly every task, so its estimate is a close lower bound,
-    while no task ever sends its whole value distribution. NULL cells are not candidates.
+    One mergeable sketch per column follows up to `tracked` values; a value that holds a larger share of
+    the rows than about 1 / tracked is never lost, however its rows are spread over tasks. NULL cells are
+    not counted.
     """
-    truncated = cells.select("cid", truncate_text(F.col("v"), max_char_length).alias("value")).where(
+    values = cells.select("cid", truncate_text(F.col("v"), max_char_length).alias("value")).where(
         F.col("value").isNotNull()
     )
-
-    def local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[tuple[int, str], int] = {}
-        for batch in batches:
-            for key, n in batch.value_counts(["cid", "value"], sort=False).items():
-                counts[key] = counts.get(key, 0) + int(n)
-        if not counts:
-            return
-        frame = pd.DataFrame(
-            [(cid, value, n) for (cid, value), n in counts.items()], columns=["cid", "value", "n"]
-        )
-        frame = frame.sort_values(["cid", "n", "value"], ascending=[True, False, True])
-        yield frame.groupby("cid", sort=False).head(candidates_per_task)
-
-    local = truncated.mapInPandas(local_top, "cid int, value string, n long")
-    merged = local.groupBy("cid", "value").agg(F.sum("n").alias("n"))
-    window = Window.partitionBy("cid").orderBy(F.col("n").desc(), F.col("value").asc())
-    top = merged.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= k)
-    return top.groupBy("cid").agg(
-        F.expr(f"listagg(value, '{LIST_SEPARATOR}') WITHIN GROUP (ORDER BY _rank)").alias("modes"),
-        F.expr("listagg(cast(n as string), ', ') WITHIN GROUP (ORDER BY _rank)").alias("estimated_counts"),
+    top = values.groupBy("cid").agg(F.expr(f"approx_top_k(value, {int(k)}, {int(tracked)})").alias("_top"))
+    ranked = F.array_sort(F.transform("_top", lambda x: F.struct((-x["count"]).alias("n"), x["item"].alias("item"))))
+    return top.select("cid", ranked.alias("_top")).select(
+        "cid",
+        F.array_join(F.transform("_top", lambda x: x["item"]), LIST_SEPARATOR).alias("modes"),
+        F.array_join(F.transform("_top", lambda x: (-x["n"]).cast("string")), ", ").alias("estimated_counts"),
     )

@@ -35,8 +35,18 @@ def frequency_table(cells: DataFrame, max_char_length: int) -> DataFrame:
     len (UTF-8 byte length), num_long and x_long (numeric test and value of a long value, read
     before truncation). The NULL cells of a column form one group with head NULL.
     """
+    return uncounted(cells, max_char_length).groupBy("cid", "head", "digest").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("len").alias("len"),
+        F.max("num_long").alias("num_long"),
+        F.max("x_long").alias("x_long"),
+    )
+
+
+def uncounted(cells: DataFrame, max_char_length: int) -> DataFrame:
+    """The columns of frequency_table for every cell, each a group of one row."""
     long_value = F.octet_length("v") > max_char_length
-    staged = cells.select(
+    return cells.select(
         "cid",
         F.when(long_value, F.substring("v", 1, max_char_length)).otherwise(F.col("v")).alias("head"),
         F.when(long_value, F.unhex(F.sha2("v", 256))).alias("digest"),
@@ -45,12 +55,7 @@ def frequency_table(cells: DataFrame, max_char_length: int) -> DataFrame:
         F.when(long_value & F.col("v").rlike(NUMERIC_REGEX), F.col("v").try_cast("double")).alias(
             "x_long"
         ),
-    )
-    return staged.groupBy("cid", "head", "digest").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("len").alias("len"),
-        F.max("num_long").alias("num_long"),
-        F.max("x_long").alias("x_long"),
+        F.lit(1).cast("long").alias("n"),
     )
 
 

@@ -39,28 +39,3 @@ def popular_patterns(patterns: DataFrame, k: int = 5) -> DataFrame:
 def rare_patterns(patterns: DataFrame, k: int = 5) -> DataFrame:
     """The k least frequent patterns of each column: (cid, rare_patterns)."""
     return ranked_list(patterns, "pattern", k, ascending=True, name="rare_patterns")
-
-
-def pattern_lists(patterns: DataFrame, k: int = 5) -> DataFrame:
-    """Popular and rare patterns in one pass: (cid, popular_patterns, rare_patterns).
-
-    Pattern groups are few per column after the partial aggregation, so both orders are
-    ranked in the same stage and kept rows are joined into the two lists.
-    """
-    item = F.col("_item").asc_nulls_first()
-    popular = Window.partitionBy("cid").orderBy(F.col("n").desc(), item)
-    rare = Window.partitionBy("cid").orderBy(F.col("n").asc(), item)
-    ranked = (
-        patterns.select("cid", F.col("pattern").alias("_item"), "n")
-        .withColumn("_pop", F.row_number().over(popular))
-        .withColumn("_rare", F.row_number().over(rare))
-        .where((F.col("_pop") <= k) | (F.col("_rare") <= k))
-    )
-    return ranked.groupBy("cid").agg(
-        F.expr(
-            f"listagg(CASE WHEN _pop <= {k} THEN _item END, '{LIST_SEPARATOR}') WITHIN GROUP (ORDER BY _pop)"
-        ).alias("popular_patterns"),
-        F.expr(
-            f"listagg(CASE WHEN _rare <= {k} THEN _item END, '{LIST_SEPARATOR}') WITHIN GROUP (ORDER BY _rare)"
-        ).alias("rare_patterns"),
-    )

@@ -23,7 +23,7 @@ from fieldprofile.plans.profile import Profiler
 from fieldprofile.plans.resumable import ResumableRun, catalog_tables
 from fieldprofile.plans.store import ReportStore
 from fieldprofile.report import KEY
-from fieldprofile.session import work_dir
+from fieldprofile.session import run_dir, work_dir
 from fieldprofile.sources.catalog import read_catalog, select_columns as catalog_select_columns
 from fieldprofile.sources.catalog import select_table as catalog_select_table
 from fieldprofile.sources.tables import ProfileSource, parquet_table_loader
@@ -83,7 +83,7 @@ def profiler(spark: SparkSession, base_dir: str, options: ProfileOptions | None
 
 
 def _metric(spark: SparkSession, base_dir: str, *cols: str, where=None) -> DataFrame:
-    metrics = profiler(spark, base_dir).metrics()
+    metrics = profiler(spark, base_dir).metrics(cardinality="cardinality" in cols)
     if where is not None:
         metrics = metrics.where(where)
     return metrics.select(*KEY_COLS, *cols)
@@ -148,7 +148,7 @@ def timestamp_range(spark: SparkSession, base_dir: str) -> DataFrame:
 def numeric_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and population standard deviation of every numeric column."""
     p = profiler(spark, base_dir)
-    return p.keyed(p.moments()).select(*KEY_COLS, "numeric_mean", "numeric_std_dev")
+    return p.keyed(p.cell_moments()).select(*KEY_COLS, "numeric_mean", "numeric_std_dev")
 
 
 def numeric_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,14 +168,14 @@ def column_modes(spark: SparkSession, base_dir: str) -> DataFrame:
 def popular_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most frequent character patterns of each column."""
     p = profiler(spark, base_dir)
-    lists = p.source.columns_frame().join(p.pattern_lists(), "cid", "left")
+    lists = p.source.columns_frame().join(p.popular_patterns(), "cid", "left")
     return lists.select(*KEY_COLS, "popular_patterns")
 
 
 def rare_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five least frequent character patterns of each column."""
     p = profiler(spark, base_dir)
-    lists = p.source.columns_frame().join(p.pattern_lists(), "cid", "left")
+    lists = p.source.columns_frame().join(p.rare_patterns(), "cid", "left")
     return lists.select(*KEY_COLS, "rare_patterns")
 
 
@@ -183,7 +183,8 @@ def profile_ignore_blanks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Types and lists inferred over filled cells only."""
     p = profiler(spark, base_dir, ProfileOptions(ignore_blanks=True))
     out = p.source.columns_frame().join(p.stats, "cid", "left")
-    out = out.join(p.modes(), "cid", "left").join(p.pattern_lists(), "cid", "left")
+    out = out.join(p.modes(), "cid", "left")
+    out = out.join(p.popular_patterns(), "cid", "left").join(p.rare_patterns(), "cid", "left")
     return out.select(
         *KEY_COLS,
         F.coalesce("is_numeric", F.lit(0)).cast("int").alias("is_numeric"),
@@ -196,13 +197,12 @@ def profile_ignore_blanks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def positional_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartiles of numeric columns of staff_members and departments in first-column order."""
-    src = source(spark, base_dir, "staff")
+    tables = source(spark, base_dir, "staff").tables
+    src = ProfileSource(spark, [t for t in tables if t.table_name in ("staff_members", "departments")])
     p = Profiler(src)
-    flags = {r.cid: r.is_numeric for r in p.metrics().select("cid", "is_numeric").collect()}
+    flags = {r.cid: r.is_numeric for r in p.metrics(cardinality=False).select("cid", "is_numeric").collect()}
     parts = []
     for tid, table in enumerate(src.tables):
-        if table.table_name not in ("staff_members", "departments"):
-            continue
         fields = [(c.cid, c.field) for c in src.table_columns(tid) if flags.get(c.cid) == 1]
         if fields:
             parts.append(positional_quartile_values(table.frame, table.fields[0], fields))
@@ -398,7 +398,6 @@ def unique_combination_discovery(spark: SparkSession, base_dir: str) -> DataFram
         n = max((counts.get(c.cid, (0, 0))[1] for c in cols), default=0)
         for combo in checks.minimal_unique_sets(table.frame, table.fields, 3, distinct, n):
             rows.append((table.table_schema, table.table_name, list(combo)))
-    p.release()
     return spark.createDataFrame(rows, "table_schema string, table_name string, columns array<string>")
 
 
@@ -426,7 +425,7 @@ def numeric_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of each pair of numeric columns within each table."""
     src = source(spark, base_dir)
     p = Profiler(src)
-    flags = {r.cid: r.is_numeric for r in p.metrics().select("cid", "is_numeric").collect()}
+    flags = {r.cid: r.is_numeric for r in p.metrics(cardinality=False).select("cid", "is_numeric").collect()}
     parts = []
     for tid, table in enumerate(src.tables):
         fields = [c.field for c in src.table_columns(tid) if flags.get(c.cid) == 1]
@@ -462,13 +461,13 @@ def approx_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quartiles of numeric columns estimated within 1 / 10000 of N in rank."""
+    """Quartiles of numeric columns estimated within 0.01 of N in rank."""
     p = profiler(spark, base_dir)
     return p.keyed(approx.approx_quartiles(p.cells)).select(*KEY_COLS, "lower", "median", "upper")
 
 
 def approx_modes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Most frequent values of rentals and payments estimated from per-task candidates."""
+    """Most frequent values of rentals and payments, estimated with one sketch per column."""
     p = profiler(spark, base_dir, schemas="store")
     return p.keyed(approx.approx_modes(p.cells)).select(*KEY_COLS, "modes", "estimated_counts")
 
@@ -479,7 +478,6 @@ def base_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     p = profiler(spark, base_dir)
     path = work_dir(spark, "base_profile")
     p.base_profile().write.parquet(path)
-    p.release()
     return spark.read.parquet(path)
 
 
@@ -515,7 +513,6 @@ def _run_and_store(store: ReportStore, p: Profiler, mode: str) -> DataFrame:
         store.upsert(report)
     else:
         store.append(report)
-    p.release()
     return store.read()
 
 
@@ -566,23 +563,17 @@ def approx_profile_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     p = profiler(spark, base_dir, schemas="store")
     report = approximate_report(p)
     store.replace(report)
-    p.release()
     return store.read().orderBy(*KEY_COLS)
 
 
 def approximate_report(p: Profiler) -> DataFrame:
     """A report whose cardinality and quartiles come from one sketch pass over the cells.
 
-    Skips the exact rank selection (a range shuffle and sort of numeric values); every other
+    No ranks are selected, so numeric values are neither shuffled by range nor sorted; every other
     field is exact.
     """
-    exact = p.profile().drop(
-        "cardinality", "numeric_lower_quartile", "numeric_median", "numeric_upper_quartile"
-    )
-    sketched = approx.approx_cardinality(p.cells).join(
-        approx.approx_quartiles(p.cells), "cid", "left"
-    )
-    out = exact.join(p.keyed(sketched), KEY_COLS, "left")
+    exact = p.profile_without_quartiles().drop("cardinality", "cid")
+    out = exact.join(p.keyed(approx.sketched_profile(p.cells)), KEY_COLS, "left")
     numeric = F.col("is_numeric") == 1
     return out.select(
         F.lit(p.options.version).alias("ver"),
@@ -611,12 +602,24 @@ def approximate_report(p: Profiler) -> DataFrame:
     ).orderBy(*KEY_COLS)
 
 
-def resumable_schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile schemas staff and store table by table into the stored report, resumably."""
-    root = work_dir(spark, "resumable_schema_profile")
-    store = ReportStore(spark, f"{root}/report")
-    store.publish(stored_report(spark, base_dir))
-    run = ResumableRun(spark, store, f"{root}/progress")
+def resumable_schema_profile(
+    spark: SparkSession, base_dir: str, stop_after: int | None = None
+) -> DataFrame:
+    """Profile schemas staff and store table by table into the stored report, resumably.
+
+    A call after a stopped one goes on with the tables that are left; a call after a complete one
+    profiles all tables anew.
+    """
     tables = catalog_tables(catalog(spark, base_dir), PROFILED_SCHEMAS)
-    run.run(tables, lambda schema, table: source(spark, base_dir, schema, table))
+    number = 0
+    while True:
+        root = run_dir(spark, f"resumable_schema_profile-{number}", base_dir)
+        store = ReportStore(spark, f"{root}/report")
+        run = ResumableRun(spark, store, f"{root}/progress")
+        if run.finished() != set(tables):
+            break
+        number += 1
+    if store.current_path() is None:
+        store.publish(stored_report(spark, base_dir))
+    run.run(tables, lambda schema, table: source(spark, base_dir, schema, table), stop_after=stop_after)
     return store.read()

@@ -34,8 +34,8 @@ QUARTILE_COLUMNS = ("numeric_lower_quartile", "numeric_median", "numeric_upper_q
 class Profiler:
     """Builds every metric of one profiling run from one scan of each table.
 
-    The described frequency table and the per-column statistics are materialized the first
-    time they are needed, so the report's branches read them instead of rescanning sources.
+    The described frequency table and the per-column statistics are written to the checkpoint folder
+    the first time they are needed, so the report's branches read them instead of rescanning sources.
     """
 
     def __init__(self, source: ProfileSource, options: ProfileOptions | None = None):
@@ -74,6 +74,17 @@ class Profiler:
             metrics.column_stats(self.groups, self.options.precision, self.options.ignore_blanks)
         )
 
+    @cached_property
+    def single_cells(self) -> DataFrame:
+        """The described cells, uncounted: enough for metrics that need no distinct values."""
+        return freq_ops.describe_groups(freq_ops.uncounted(self.cells, self.options.max_char_length))
+
+    @cached_property
+    def cell_stats(self) -> DataFrame:
+        """Order-free metrics but for cardinality, added up by each task before one small shuffle."""
+        stats = metrics.column_stats(self.single_cells, self.options.precision, self.options.ignore_blanks)
+        return stats.drop("cardinality")
+
     # ------------------------------------------------------------------ metrics by cid
     def value_frequencies(self) -> DataFrame:
         return freq_ops.value_groups(self.groups)
@@ -94,16 +105,17 @@ class Profiler:
             freq_ops.pattern_groups(self._ranked_groups()), self.options.max_patterns
         )
 
-    def pattern_lists(self) -> DataFrame:
-        return topk.pattern_lists(
-            freq_ops.pattern_groups(self._ranked_groups()), self.options.max_patterns
-        )
-
     def moments(self) -> DataFrame:
         return metrics.numeric_moments(
             self.groups, self.stats, self.options.precision, self.options.ignore_blanks
         )
 
+    def cell_moments(self) -> DataFrame:
+        """As moments, from two passes over the cells instead of the frequency table."""
+        return metrics.numeric_moments(
+            self.single_cells, self.cell_stats, self.options.precision, self.options.ignore_blanks
+        )
+
     def quartiles(self) -> DataFrame:
         """Exact quartiles of numeric columns at ranks round(N * j / 4), in numeric order."""
         numeric = self.stats.where(F.col("is_numeric") == 1).select("cid", F.col("_x_n").alias("N"))
@@ -125,10 +137,14 @@ class Profiler:
         return pivot_quartiles(found, ["cid"], QUARTILE_COLUMNS)
 
     # ------------------------------------------------------------------ report rows
-    def metrics(self) -> DataFrame:
-        """Order-free metrics of every profiled column with its key; empty tables give 0s."""
+    def metrics(self, cardinality: bool = True) -> DataFrame:
+        """Order-free metrics of every profiled column with its key; empty tables give 0s.
+
+        Without cardinality (then 0 everywhere) no value is shuffled.
+        """
         cols = self.source.columns_frame()
-        out = cols.join(self.stats, "cid", "left")
+        stats = self.stats if cardinality else self.cell_stats.withColumn("cardinality", F.lit(0))
+        out = cols.join(stats, "cid", "left")
         return out.select(
             "cid",
             "table_schema",
@@ -154,17 +170,12 @@ class Profiler:
         """Attach table_schema, table_name and field to a frame keyed by cid."""
         return self.source.with_keys(frame).drop("cid")
 
-    def release(self) -> None:
-        """Drop the persisted intermediate frames of this run."""
-        for name in ("groups", "stats"):
-            if name in self.__dict__:
-                self.__dict__.pop(name).unpersist()
-
     def _assemble(self, with_moments: bool, with_quartiles: bool) -> DataFrame:
         cols = self.source.columns_frame()
         out = cols.join(self.stats, "cid", "left")
         out = out.join(F.broadcast(self.modes()), "cid", "left")
-        out = out.join(F.broadcast(self.pattern_lists()), "cid", "left")
+        out = out.join(F.broadcast(self.popular_patterns()), "cid", "left")
+        out = out.join(F.broadcast(self.rare_patterns()), "cid", "left")
         if with_moments:
             out = out.join(F.broadcast(self.moments()), "cid", "left")
         if with_quartiles:
@@ -203,6 +214,10 @@ class Profiler:
         """The 24 report columns after ver, one row per profiled column."""
         return _typed(self._assemble(with_moments=True, with_quartiles=True), PROFILE_COLUMNS)
 
+    def profile_without_quartiles(self) -> DataFrame:
+        """The exact report columns that need no ranks."""
+        return self._assemble(with_moments=True, with_quartiles=False)
+
     def report(self) -> DataFrame:
         """The full 25-column report, stamped with the version and sorted by its key."""
         rows = self.profile().withColumn("ver", F.lit(self.options.version))

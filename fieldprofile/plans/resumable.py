@@ -69,7 +69,6 @@ class ResumableRun:
                 raise StopRequested(f"stopped after {len(profiled)} tables")
             profiler = Profiler(source_for(table_schema, table_name), options)
             snapshot = self.store.upsert(profiler.report())
-            profiler.release()
             self._record(table_schema, table_name, snapshot)
             profiled.append((table_schema, table_name))
         return profiled

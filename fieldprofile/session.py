@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,24 +36,30 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's checkpoint folder for one run's files."""
+    return f"{_shared_root(spark)}/fieldprofile/{name}-{uuid.uuid4().hex}"
+
+
+def _shared_root(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     if not root:
         raise NoSharedFolderError(
             "set spark.checkpoint.dir to a folder every executor can reach; "
             "jobs keep their intermediate tables there"
         )
-    return f"{root.rstrip('/')}/fieldprofile/{name}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def run_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder of a job that resumes: the same for every call on the same tables."""
+    key = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{_shared_root(spark)}/fieldprofile/{name}-{key}"
 
 
-def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
-    """Compute a frame once so that later plans reuse it instead of recomputing it.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once so that later plans read its rows instead of computing them again.
 
-    By default the rows are persisted in executor memory and local disk; partitions lost with
-    an executor are recomputed from their lineage. With reliable=True (and a checkpoint
-    folder) they are written to the shared folder, which also cuts the lineage.
+    The rows go to the shared checkpoint folder, which also ends the lineage. Spark's cache is not
+    used: it recognises a frame by its plan, so a later run over changed files would get old rows.
     """
-    if reliable and checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    _shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -87,14 +87,16 @@ def select_columns(
 ) -> DataFrame:
     """Catalog rows whose column_name is listed, in whichever selected tables have it.
 
-    An empty list keeps every column. A list that matches nothing raises EmptySelectionError.
+    An empty list keeps every column. A selection that matches nothing raises EmptySelectionError, so
+    a mistyped name never turns into an empty report.
     """
     selected = select_table(catalog, table_schema, table_name)
     names = parse_column_list(table_columns)
     if names:
         selected = selected.where(F.col("column_name").isin(names))
-        if selected.isEmpty():
-            raise EmptySelectionError(
-                f"no catalog column of {sorted(_schemas(table_schema))} is named any of {names}"
-            )
+    if selected.isEmpty():
+        raise EmptySelectionError(
+            f"the catalog has no column for schemas {sorted(_schemas(table_schema))}, "
+            f"table {table_name or 'any'}, columns {names or 'any'}"
+        )
     return selected

@@ -17,8 +17,19 @@ from fieldprofile.sources.tables import ProfileSource, TableLoader
 SplitColumn = Callable[[str, str], str | None]
 
 
-def _quote(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+def quoter(spark: SparkSession, url: str) -> Callable[[str], str]:
+    """Quotes names the way the URL's database does: MySQL, for one, reads double quotes as text."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+
+
+def split_options(column: str, low: object, high: object, partitions: int) -> dict[str, str]:
+    """Reader options for ranges of a column; as text, bounds can be numbers, dates or timestamps."""
+    return {
+        "partitionColumn": column,
+        "lowerBound": str(low),
+        "upperBound": str(high),
+        "numPartitions": str(partitions),
+    }
 
 
 def jdbc_catalog(spark: SparkSession, url: str, properties: Mapping[str, str]) -> DataFrame:
@@ -37,14 +48,15 @@ def jdbc_table_loader(
     num_partitions: int = 8,
     split_column: SplitColumn | None = None,
 ) -> TableLoader:
-    """Loader reading `<schema>.<table>` over JDBC, split on a numeric column when one is given.
+    """Loader reading `<schema>.<table>` over JDBC, split on a numeric or date column when one is given.
 
     split_column(schema, table) names the column to split on; by default the table's first
-    column is used when it is numeric, and the table is read as one partition otherwise.
+    column is used when it is a number, date or timestamp, and the table is read as one partition otherwise.
     """
 
     def load(table_schema: str, table_name: str) -> DataFrame:
-        dbtable = f"{_quote(table_schema)}.{_quote(table_name)}"
+        quote = quoter(spark, url)
+        dbtable = f"{quote(table_schema)}.{quote(table_name)}"
         whole = spark.read.jdbc(url, dbtable, properties=dict(properties))
         column = split_column(table_schema, table_name) if split_column else whole.schema.fields[0].name
         if column is None or whole.schema[column].dataType.typeName() not in (
@@ -53,20 +65,13 @@ def jdbc_table_loader(
             return whole
         bounds = spark.read.jdbc(
             url,
-            f"(SELECT MIN({_quote(column)}) AS lo, MAX({_quote(column)}) AS hi FROM {dbtable}) AS b",
+            f"(SELECT MIN({quote(column)}) AS lo, MAX({quote(column)}) AS hi FROM {dbtable}) AS b",
             properties=dict(properties),
         ).first()
         if bounds is None or bounds.lo is None:
             return whole
-        return spark.read.jdbc(
-            url,
-            dbtable,
-            column=column,
-            lowerBound=bounds.lo,
-            upperBound=bounds.hi,
-            numPartitions=num_partitions,
-            properties=dict(properties),
-        )
+        ranges = split_options(quote(column), bounds.lo, bounds.hi, num_partitions)
+        return spark.read.options(**ranges).jdbc(url, dbtable, properties=dict(properties))
 
     return load
 

@@ -19,10 +19,6 @@ from fieldprofile.sources.catalog import select_columns
 
 TableLoader = Callable[[str, str], DataFrame]
 
-# Plans broadcast the per-column frame, whose size is the number of profiled columns. Above this
-# many columns the frame is joined without a broadcast hint.
-BROADCAST_COLUMN_LIMIT = 200_000
-
 COLUMNS_SCHEMA = (
     "cid int, tid int, table_schema string, table_name string, field string, "
     "ordinal_position int"
@@ -166,32 +162,16 @@ class ProfileSource:
             (c.cid, c.tid, c.table_schema, c.table_name, c.field, c.ordinal_position)
             for c in self.columns
         ]
-        frame = self.spark.createDataFrame(rows, COLUMNS_SCHEMA)
-        return F.broadcast(frame) if len(rows) <= BROADCAST_COLUMN_LIMIT else frame
+        return self.spark.createDataFrame(rows, COLUMNS_SCHEMA)
 
     def table_columns(self, tid: int) -> list[ColumnInfo]:
         return [c for c in self.columns if c.tid == tid]
 
-    def _spread(self, frame: DataFrame) -> DataFrame:
-        """Round-robin a table read by fewer tasks than the cluster has cores.
-
-        A small file stored as one row group is read by a single task, which would then also
-        do all of its text conversion, hashing and map-side counting. Large inputs are split
-        into many more tasks than cores and are left as they are, so this never adds a
-        shuffle at scale. Streaming frames are never repartitioned here.
-        """
-        if frame.isStreaming:
-            return frame
-        cores = self.spark.sparkContext.defaultParallelism
-        if frame.rdd.getNumPartitions() < cores:
-            return frame.repartition(cores)
-        return frame
-
     def typed_cells(self, table: TableInput) -> DataFrame:
         """The profiled columns of one table, each renamed to its cid and turned to text."""
         tid = self.tables.index(table)
         types = {f.name: f.dataType for f in table.frame.schema.fields}
-        return self._spread(table.frame.select(*[qcol(c.field) for c in self.table_columns(tid)])).select(
+        return table.frame.select(
             *[
                 text_form(qcol(c.field), types[c.field]).alias(str(c.cid))
                 for c in self.table_columns(tid)

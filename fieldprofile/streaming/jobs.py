@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldprofile.plans import jobs
-from fieldprofile.plans.store import ReportStore, SnapshotStore
-from fieldprofile.session import work_dir
+from fieldprofile.plans.store import ReportStore, SnapshotStore, is_folder
+from fieldprofile.session import run_dir
 from fieldprofile.sources.tables import ProfileSource
 from fieldprofile.streaming.profile_stream import (
     stream_profile,
@@ -26,13 +26,17 @@ def streamed_table(spark: SparkSession, base_dir: str, table_schema: str, table_
     """The catalog's columns of one table, with the table read as a stream of its files."""
     batch = jobs.source(spark, base_dir, schemas=table_schema, table_name=table_name)
     table = batch.tables[0]
-    stream = table_stream(spark, base_dir, f"{table_name}.parquet", table.frame.schema)
+    folder, files = base_dir, f"{table_name}.parquet"
+    if is_folder(spark, f"{base_dir}/{files}"):
+        # Spark writes a table as a folder of part files; new parts are its new rows.
+        folder, files = f"{base_dir}/{files}", "*"
+    stream = table_stream(spark, folder, files, table.frame.schema)
     return stream_source(spark, stream, table_schema, table_name, table.fields, table.ordinals)
 
 
 def stream_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running order-free profile of store.rentals read as a stream."""
-    root = work_dir(spark, "stream_table_profile")
+    root = run_dir(spark, "stream_table_profile", base_dir)
     sink = SnapshotStore(spark, f"{root}/profile")
     query = stream_profile(
         streamed_table(spark, base_dir, "store", "rentals"), f"{root}/checkpoint", sink
@@ -43,7 +47,7 @@ def stream_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-column value counts of store.payments read as a stream."""
-    root = work_dir(spark, "stream_value_frequencies")
+    root = run_dir(spark, "stream_value_frequencies", base_dir)
     sink = SnapshotStore(spark, f"{root}/frequencies")
     query = stream_value_counts(
         streamed_table(spark, base_dir, "store", "payments"), f"{root}/checkpoint", sink
@@ -54,9 +58,10 @@ def stream_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_upsert_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile staff.pay_records as it streams in, upserting into the stored report."""
-    root = work_dir(spark, "stream_upsert_report")
+    root = run_dir(spark, "stream_upsert_report", base_dir)
     store = ReportStore(spark, f"{root}/report")
-    store.publish(jobs.stored_report(spark, base_dir))
+    if store.current_path() is None:
+        store.publish(jobs.stored_report(spark, base_dir))
     query = stream_report_upserts(
         streamed_table(spark, base_dir, "staff", "pay_records"), f"{root}/checkpoint", store
     )

@@ -118,7 +118,6 @@ def stream_profile(
         profiler = Profiler.from_frequencies(source, frequencies, options)
         rows = profiler.metrics().join(profiler.moments(), "cid", "left")
         sink.publish(rows.select(*STREAM_PROFILE_COLUMNS))
-        profiler.release()
 
     return run_complete(state, checkpoint_location, handle, available_now)
 
@@ -163,6 +162,5 @@ def stream_report_upserts(
     def handle(frequencies: DataFrame, batch_id: int) -> None:
         profiler = Profiler.from_frequencies(source, frequencies, options)
         store.upsert(profiler.report())
-        profiler.release()
 
     return run_complete(state, checkpoint_location, handle, available_now)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters in one part, give or take a text.
-PART = 1 << 20
+PART = 1 << 18
 
 
 def code_points(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

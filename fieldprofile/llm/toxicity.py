@@ -81,13 +81,10 @@ def train(
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            for row, feature in _found(batch.column(0), features):
-                for r, f in zip(row.tolist(), feature.tolist(), strict=True):
-                    found[r].append(f)
-            yield pa.record_batch(
-                [pa.array(found, pa.list_(pa.int32())), batch.column(1)], names=["found", "toxic"]
-            )
+            row, feature = next(_found(batch.column(0), features), (np.zeros(0, np.int64),) * 2)
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            found = pa.ListArray.from_arrays(pa.array(ends), pa.array(feature.astype(np.int32)))
+            yield pa.record_batch([found, batch.column(1)], names=["found", "toxic"])
 
     given = sample.mapInArrow(present, "found array<int>, toxic boolean").toPandas()
     size = given.found.map(len).to_numpy()
@@ -162,16 +159,16 @@ def _found(texts: pa.Array, features: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other texts each feature occurs."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.int64)
+    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         for i in range(batch.num_rows):
             grams = [gram for _, gram in _grams(batch.column(0).slice(i, 1))]
             if grams:
                 counts[0 if toxic[i] else 1][np.unique(np.concatenate(grams))] += 1
-    feature = np.flatnonzero(counts.sum(axis=0))
+    feature = np.flatnonzero(counts[0] | counts[1])
     yield pa.record_batch(
-        [pa.array(feature.astype(np.int32)), pa.array(counts[0][feature]), pa.array(counts[1][feature])],
+        [pa.array(feature.astype(np.int32)), *(pa.array(n[feature].astype(np.int64)) for n in counts)],
         names=["feature", "in_toxic", "in_clean"],
     )
 
@@ -192,8 +189,11 @@ def logistic_regression(
         error = 1 / (1 + np.exp(-np.clip(z, -500, 500))) - label
         slope = np.bincount(column, value * error[row], width) + penalty * ahead
         new, new_bias = ahead - rate * slope, ahead_bias - rate * error.sum()
+        done = np.abs(new - weights).max(initial=0) < 1e-6 and abs(new_bias - bias) < 1e-6
         t, before = (1 + np.sqrt(1 + 4 * t * t)) / 2, t
         ahead = new + (before - 1) / t * (new - weights)
         ahead_bias = new_bias + (before - 1) / t * (new_bias - bias)
         weights, bias = new, new_bias
+        if done:
+            break
     return weights, float(bias)

@@ -1,14 +1,22 @@
 """Analyses read from profile metrics: roles, type mismatches, completeness, breakdowns,
-correlations and stale stored rows."""
+correlations, exceptions to a type, and stored reports against the catalog or a fresh report."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldprofile.functions.text import qcol, ratio_half_up, text_form
+from fieldprofile.functions.text import (
+    NUMERIC_REGEX,
+    TIMESTAMP_PATTERN,
+    qcol,
+    ratio_half_up,
+    text_form,
+    truncated_pattern,
+)
+from fieldprofile.report import KEY, REPORT_COLUMNS, REPORT_TYPES
 
 TEXT_TYPES = ("char", "varchar", "text")
 NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "decimal", "double")
@@ -136,3 +144,69 @@ def stale_report_rows(report: DataFrame, catalog: DataFrame) -> DataFrame:
     return report.join(listed, ["table_schema", "table_name", "field"], "left_anti").select(
         "table_schema", "table_name", "field", "ver", "rec_count"
     )
+
+
+def type_exceptions(cells: DataFrame, max_char_length: int) -> DataFrame:
+    """Cells that keep a column from being numeric or a timestamp, by pattern.
+
+    A column shows a type when more than half of its cells, but not all, have it. The other cells are
+    counted by pattern, each with its smallest whole text: cid, shown_type, pattern, n, example. NULL
+    cells form a group of their own.
+    """
+    pattern = truncated_pattern(F.col("v"), max_char_length)
+    kind = F.when(F.col("v").rlike(NUMERIC_REGEX), "numeric").when(pattern == TIMESTAMP_PATTERN, "timestamp")
+    kinds = cells.select("cid", "v", pattern.alias("pattern"), kind.alias("kind"))
+    of_type = kinds.groupBy("cid").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("numeric", "timestamp")],
+    )
+    mostly = {k: (2 * F.col(k) > F.col("rows")) & (F.col(k) < F.col("rows")) for k in ("numeric", "timestamp")}
+    shown = of_type.select(
+        "cid", F.when(mostly["numeric"], "numeric").when(mostly["timestamp"], "timestamp").alias("shown_type")
+    ).where(F.col("shown_type").isNotNull())
+    return (
+        kinds.join(F.broadcast(shown), "cid")
+        .where(~F.col("kind").eqNullSafe(F.col("shown_type")))
+        .groupBy("cid", "shown_type", "pattern")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("example"))
+    )
+
+
+def _differs(fresh: Column, stored: Column, data_type: str) -> Column:
+    same = fresh.eqNullSafe(stored)
+    if data_type == "double":
+        largest = F.greatest(F.abs(fresh), F.abs(stored))
+        near = (largest < float("inf")) & (F.abs(fresh - stored) <= 1e-6 * largest)
+        same = same | F.coalesce(near, F.lit(False))
+    return ~same
+
+
+def report_drift(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare a fresh report with a stored one: a row per stored row, and per fresh row without one.
+
+    status is new, dropped, changed or same; changed_metrics names the report columns that differ
+    (doubles by more than a millionth), in report order.
+    """
+    metrics = [name for name in REPORT_COLUMNS if name not in ("ver", *KEY)]
+
+    def packed(report: DataFrame, name: str) -> DataFrame:
+        return report.select(*KEY, F.struct(*[F.col(m).cast(REPORT_TYPES[m]).alias(m) for m in metrics]).alias(name))
+
+    both = packed(fresh, "fresh").join(packed(stored, "stored"), list(KEY), "full")
+    new, old = F.col("fresh"), F.col("stored")
+    changed = F.array_compact(
+        F.array(*[F.when(_differs(new[m], old[m], REPORT_TYPES[m]), F.lit(m)) for m in metrics])
+    )
+    matched = new.isNotNull() & old.isNotNull()
+    status = (
+        F.when(old.isNull(), "new")
+        .when(new.isNull(), "dropped")
+        .when(F.size("changed_metrics") > 0, "changed")
+        .otherwise("same")
+    )
+    return both.withColumn("changed_metrics", F.when(matched, changed)).select(
+        *KEY,
+        status.alias("status"),
+        "changed_metrics",
+        *[(new[m] - old[m]).alias(f"{m}_change") for m in ("rec_count", "fill_rate", "cardinality")],
+    )

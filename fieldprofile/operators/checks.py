@@ -1,8 +1,8 @@
 """Data checks: each returns a DataFrame of violations (empty means passed) or a summary.
 
 The checks scan and shuffle as little as they can: null counts are one partial aggregation;
-uniqueness of whole rows and column sets is first decided on 64-bit hashes, and only rows whose
-hash repeats are compared on their full values.
+whole rows are counted by digest; column sets are first judged on 64-bit hashes, and only rows that
+share a hash are compared on their full values.
 """
 
 from __future__ import annotations
@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fieldprofile.functions.text import qcol, text_form
 
@@ -61,51 +60,29 @@ def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
-def _normalized(df: DataFrame) -> list:
-    """Columns in a form whose hash agrees with grouping equality (-0.0 equals 0.0)."""
-    out = []
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal for rows equal in every column, NULL to NULL and NaN to NaN.
+
+    Each cell enters as its text form behind its length, so cells cannot run into one another.
+    """
+    parts = []
     for f in df.schema.fields:
-        c = qcol(f.name)
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
-        out.append(c.alias(f.name))
-    return out
+        text = text_form(qcol(f.name), f.dataType)
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Whole-row repeats of a table: one row with rec_count, distinct_rows, repeated_groups.
 
-    Rows compare on every column, NULL equal to NULL and NaN to NaN. Rows are first grouped by a
-    64-bit hash; a hash held once proves its row distinct. Only rows whose hash repeats (real
-    copies, or rare collisions) are regrouped on their full values.
+    The table is read once and its rows are counted by digest, first within each task, so only
+    32 bytes of each different row are shuffled and many copies of one row burden no task.
     """
-    norm = df.select(*_normalized(df))
-    hashed = norm.select("*", F.xxhash64(*[qcol(c) for c in norm.columns]).alias("_h"))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    zero = F.lit(0).cast("long")
-    summary = per_hash.agg(
-        F.coalesce(F.sum("_n"), zero).cast("long").alias("rec_count"),
-        F.coalesce(F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)), zero).cast("long").alias("_single"),
-        zero.alias("_groups"),
-        zero.alias("repeated_groups"),
-    )
-    shared = per_hash.where(F.col("_n") > 1).select("_h")
-    full = (
-        hashed.join(shared, "_h", "left_semi")
-        .groupBy(*[qcol(c) for c in norm.columns])
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(
-            zero.alias("rec_count"),
-            zero.alias("_single"),
-            F.count(F.lit(1)).cast("long").alias("_groups"),
-            F.coalesce(F.sum(F.when(F.col("_n") > 1, 1).otherwise(0)), zero).cast("long").alias("repeated_groups"),
-        )
-    )
-    # Two one-row summaries, added up.
-    return summary.unionByName(full).agg(
-        F.sum("rec_count").alias("rec_count"),
-        (F.sum("_single") + F.sum("_groups")).alias("distinct_rows"),
-        F.sum("repeated_groups").alias("repeated_groups"),
+    per_row = df.select(row_digest(df).alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rec_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("_n") > 1).alias("repeated_groups"),
     )
 
 
@@ -121,8 +98,8 @@ def minimal_unique_sets(
     Level by level, a set is tested only when none of its subsets is unique. Per level, each
     candidate contributes a 64-bit hash of its cells' text forms, and all candidates are
     grouped in one shuffle by (candidate, hash); a candidate whose hashes are all distinct is
-    unique. Candidates with a repeated hash are re-checked on the full text forms, so a hash
-    collision never decides the answer. With distinct_counts (per column, NULL counted as a
+    unique. For the others, the rows of their rarest repeated hash are compared in full: two equal
+    ones settle it, and only a collision calls for comparing all rows. With distinct_counts (per column, NULL counted as a
     value) and row_count, a set whose counts multiply to fewer than row_count cannot be unique
     and is dropped without a shuffle. Returns sets in the given column order.
     """
@@ -164,45 +141,32 @@ def _cell_key(i: int):
 
 
 def _unique_candidates(text: DataFrame, candidates: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
-    hashes = text.select(
-        *[
-            F.xxhash64(*[part for i in combo for part in _cell_key(i)]).alias(str(k))
-            for k, combo in enumerate(candidates)
-        ]
-    )
+    hashed = [F.xxhash64(*[part for i in combo for part in _cell_key(i)]) for combo in candidates]
+    hashes = text.select(*[h.alias(str(k)) for k, h in enumerate(hashed)])
     long = hashes.unpivot([], hashes.columns, "k", "h")
     repeated = (
         long.groupBy("k", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     )
     # One row per candidate with a repeated hash: bounded by the number of candidates.
-    suspect = {int(r.k) for r in repeated.select("k").distinct().collect()}
-    result = [combo for k, combo in enumerate(candidates) if k not in suspect]
-    if suspect:
-        ordered = sorted(suspect)
-        tuples = text.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(k).alias("k"),
-                            F.array(*[F.col(f"c{i}") for i in candidates[k]]).alias("t"),
-                        )
-                        for k in ordered
-                    ]
-                )
-            ).alias("p")
-        ).select("p.k", "p.t")
-        not_unique = {
-            int(r.k)
-            for r in tuples.groupBy("k", "t")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .select("k")
-            .distinct()
-            .collect()
-        }
-        result.extend(candidates[k] for k in ordered if k not in not_unique)
-    return sorted(result, key=lambda c: (len(c), c))
+    rarest = {int(r.k): r.h for r in repeated.groupBy("k").agg(F.min_by("h", "n").alias("h")).collect()}
+    settled = _with_equal_rows(text, candidates, {k: hashed[k] == h for k, h in rarest.items()})
+    # What is left had rows that share a hash but differ.
+    collided = {k: F.lit(True) for k in rarest if k not in settled}
+    settled |= _with_equal_rows(text, candidates, collided)
+    return [combo for k, combo in enumerate(candidates) if k not in settled]
+
+
+def _with_equal_rows(text: DataFrame, candidates: list[tuple[int, ...]], conditions: dict[int, Column]) -> set[int]:
+    """Candidates for which two of the rows that meet their condition have equal cells."""
+    if not conditions:
+        return set()
+    tuples = [
+        F.when(condition, F.struct(F.lit(k).alias("k"), F.array(*[F.col(f"c{i}") for i in candidates[k]]).alias("t")))
+        for k, condition in conditions.items()
+    ]
+    cells = text.select(F.explode(F.array(*tuples)).alias("p")).where(F.col("p").isNotNull())
+    equal = cells.groupBy("p.k", "p.t").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return {int(r.k) for r in equal.select("k").distinct().collect()}
 
 
 class AssertionResult:

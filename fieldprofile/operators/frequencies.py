@@ -43,6 +43,16 @@ def frequency_table(cells: DataFrame, max_char_length: int) -> DataFrame:
     )
 
 
+def add_frequencies(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The frequency table of two sets of rows together, from the table of each."""
+    return first.unionByName(second).groupBy("cid", "head", "digest").agg(
+        F.sum("n").alias("n"),
+        F.max("len").alias("len"),
+        F.max("num_long").alias("num_long"),
+        F.max("x_long").alias("x_long"),
+    )
+
+
 def uncounted(cells: DataFrame, max_char_length: int) -> DataFrame:
     """The columns of frequency_table for every cell, each a group of one row."""
     long_value = F.octet_length("v") > max_char_length

@@ -10,20 +10,22 @@ after the run.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fieldprofile.operators import analysis, approx, checks, collation
-from fieldprofile.operators.frequencies import cell_patterns, truncated_values
+from fieldprofile.operators.frequencies import add_frequencies, cell_patterns, frequency_table, truncated_values
+from fieldprofile.operators.keys import foreign_keys
 from fieldprofile.operators.quartiles import positional_quartiles as positional_quartile_values
 from fieldprofile.options import ProfileOptions
 from fieldprofile.plans.profile import Profiler
 from fieldprofile.plans.resumable import ResumableRun, catalog_tables
 from fieldprofile.plans.store import ReportStore
 from fieldprofile.report import KEY
-from fieldprofile.session import run_dir, work_dir
+from fieldprofile.session import materialize, run_dir, work_dir
 from fieldprofile.sources.catalog import read_catalog, select_columns as catalog_select_columns
 from fieldprofile.sources.catalog import select_table as catalog_select_table
 from fieldprofile.sources.tables import ProfileSource, parquet_table_loader
@@ -421,6 +423,35 @@ def completeness_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.completeness_by_table(profiler(spark, base_dir).metrics())
 
 
+def type_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patterns of the cells that keep mostly numeric or mostly timestamp columns from their type."""
+    p = profiler(spark, base_dir)
+    found = analysis.type_exceptions(p.cells, p.options.max_char_length)
+    return p.keyed(found).select(*KEY_COLS, "shown_type", "pattern", "n", "example")
+
+
+def foreign_key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns whose values nearly all occur in a key column of another table, with their orphans.
+
+    A column is a key when all its cells are filled and it has as many values as its table has
+    different rows.
+    """
+    p = profiler(spark, base_dir)
+    different = [checks.repeated_rows(table.frame).first().distinct_rows for table in p.source.tables]
+    tids = {c.cid: c.tid for c in p.source.columns}
+    keys = [
+        r.cid
+        for r in p.metrics().collect()
+        if 0 < r.rec_count == r.fill_count and r.cardinality == different[tids[r.cid]]
+    ]
+    columns = p.source.columns_frame()
+    referred = columns.select("cid", *KEY_COLS).toDF("ref_cid", "ref_schema", "ref_table", "ref_field")
+    found = foreign_keys(p.groups, columns, keys).join(F.broadcast(referred), "ref_cid")
+    return p.keyed(found).select(
+        *KEY_COLS, "ref_schema", "ref_table", "ref_field", "filled_rows", "orphan_rows"
+    )
+
+
 def numeric_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of each pair of numeric columns within each table."""
     src = source(spark, base_dir)
@@ -451,6 +482,12 @@ def stale_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.stale_report_rows(stored_report(spark, base_dir), catalog(spark, base_dir))
 
 
+def report_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a fresh profile of both schemas shows changed since the stored report."""
+    stored = stored_report(spark, base_dir).where(F.col("table_schema").isin(*PROFILED_SCHEMAS))
+    return analysis.report_drift(profiler(spark, base_dir).report(), stored)
+
+
 # ---------------------------------------------------------------------- approximate
 def approx_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct counts estimated in one pass with mergeable sketches."""
@@ -481,6 +518,38 @@ def base_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def profile_from_first_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finish the report of both schemas from the stored first-stage table and store it."""
+    first_stage = base_profile(spark, base_dir)
+    store = _stored(spark, base_dir, "profile_from_first_stage")
+    store.replace(profiler(spark, base_dir).finish(first_stage))
+    return store.read().orderBy(*KEY_COLS)
+
+
+def profile_history_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports of store.payments as it stood after each yearly load, kept as a history.
+
+    Each load is counted once and added to the counts of the loads before it, so no run reads
+    earlier rows again although its report covers them all.
+    """
+    whole = source(spark, base_dir, "store", "payments")
+    table = whole.tables[0]
+    years = [r.y for r in table.frame.select(F.year("paid_at").alias("y")).distinct().orderBy("y").collect()]
+    options = ProfileOptions()
+    history = work_dir(spark, "profile_history")
+    counted = None
+    for year in years:
+        load = table.frame.where(F.year("paid_at") == year)
+        cells = ProfileSource(spark, [replace(table, frame=load)]).cells()
+        counts = frequency_table(cells, options.max_char_length)
+        counted = materialize(add_frequencies(counted, counts) if counted else counts)
+        report = Profiler.from_frequencies(whole, counted, options).profile()
+        report.select(F.lit(year).alias("load_year"), "*").write.mode("append").parquet(history)
+    if not years:
+        return Profiler(whole, options).profile().select(F.lit(0).alias("load_year"), "*").limit(0)
+    return spark.read.parquet(history)
+
+
 def profile_shared_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full report of every column of the folder's shared tables, without a catalog."""
     return Profiler(parquet_tables(spark, base_dir, SHARED_TABLES)).report()

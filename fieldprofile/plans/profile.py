@@ -24,7 +24,7 @@ from fieldprofile.operators import frequencies as freq_ops
 from fieldprofile.operators import metrics, topk
 from fieldprofile.operators.ranks import pivot_quartiles, quartile_targets, select_ranks
 from fieldprofile.options import ProfileOptions
-from fieldprofile.report import BASE_COLUMNS, PROFILE_COLUMNS, REPORT_COLUMNS, REPORT_TYPES
+from fieldprofile.report import BASE_COLUMNS, KEY, PROFILE_COLUMNS, REPORT_COLUMNS, REPORT_TYPES
 from fieldprofile.session import materialize
 from fieldprofile.sources.tables import ProfileSource
 
@@ -210,6 +210,19 @@ class Profiler:
         out = self._assemble(with_moments=False, with_quartiles=True)
         return _typed(out, BASE_COLUMNS)
 
+    def finish(self, first_stage: DataFrame) -> DataFrame:
+        """The full report from stored first-stage rows.
+
+        Only the columns flagged there as numeric or timestamp are read again, for their extremes,
+        moments and time range.
+        """
+        flagged = first_stage.where("is_numeric = 1 OR is_timestamp = 1").select(*KEY).collect()
+        typed = Profiler(self.source.only(tuple(row) for row in flagged), self.options)
+        ranges = typed.cell_stats.select("cid", "numeric_min", "numeric_max", "timestamp_min", "timestamp_max")
+        added = typed.keyed(ranges.join(typed.cell_moments(), "cid", "left"))
+        rows = first_stage.join(added, list(KEY), "left").withColumn("ver", F.lit(self.options.version))
+        return _typed(rows, REPORT_COLUMNS).orderBy(*KEY)
+
     def profile(self) -> DataFrame:
         """The 24 report columns after ver, one row per profiled column."""
         return _typed(self._assemble(with_moments=True, with_quartiles=True), PROFILE_COLUMNS)

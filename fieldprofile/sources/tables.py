@@ -202,6 +202,17 @@ class ProfileSource:
             out = out.unionByName(part)
         return out
 
+    def only(self, keys: Iterable[tuple[str, str, str]]) -> ProfileSource:
+        """The same tables with only the columns named by (schema, table, field)."""
+        wanted = set(keys)
+        tables = []
+        for tid, table in enumerate(self.tables):
+            kept = [c for c in self.table_columns(tid) if (c.table_schema, c.table_name, c.field) in wanted]
+            if kept:
+                fields, ordinals = [c.field for c in kept], [c.ordinal_position for c in kept]
+                tables.append(TableInput(table.table_schema, table.table_name, table.frame, fields, ordinals))
+        return ProfileSource(self.spark, tables)
+
     def with_keys(self, frame: DataFrame, cols: Iterable[str] = ("table_schema", "table_name", "field")) -> DataFrame:
         """Attach the column key to a frame keyed by cid (a broadcast join on a small frame)."""
         keys = self.columns_frame().select("cid", *cols)

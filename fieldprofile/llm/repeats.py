@@ -19,8 +19,10 @@ The work is a generalised suffix array cut into independent pieces:
    group and is skipped; the others are the maximal repeats, with all their occurrences.
 5. Each occurrence outside the group's earliest document is a span to remove.
 
-A passage shared by a third of all documents does not flood a bucket: every input batch resolves
-its own copies first and sends one occurrence, that of its smallest document.
+A passage shared by a third of all documents does not flood a bucket. In step 3, a hash that an
+input batch holds more than twice is known to be repeated, so only two of its occurrences go where
+that hash is counted. In step 4, every batch resolves its own copies first and sends one occurrence,
+that of its smallest document.
 
 Defined results for odd rows: a NULL text counts as empty; rows without an id are left out; rows
 that share an id are treated as one document's versions and never count as earlier than each
@@ -33,6 +35,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,7 +48,7 @@ SLICE = 1 << 20
 #: Bytes of corpus text that one bucket answers for; the number of buckets follows the corpus.
 BUCKET_BYTES = 2 << 20
 
-_SEGMENT_ROWS = "bucket int, mark binary, doc binary, start binary, windows binary"
+_SEGMENT_ROWS = "bucket int, known boolean, mark binary, doc binary, start binary, windows binary"
 _REPEATED_ROWS = "doc_id long, start int, windows int, bucket int"
 _TEXT_ROWS = "bucket int, body binary, doc binary, start binary, windows binary, spans binary"
 _SPAN_ROWS = "doc_id long, start int, stop int"
@@ -185,7 +188,10 @@ def _window_minimum(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _segment_batches(batch: pa.RecordBatch, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The segments of a batch without their text, packed into one row for each bucket."""
+    """The segments of a batch without their text, packed into one row for each bucket.
+
+    A further row holds those known to be repeated, with their buckets in place of their hashes.
+    """
     ids = batch.column(0).to_numpy()
     data, offsets = _bytes_of(batch.column(1))
     found = list(segments(data, offsets, length))
@@ -193,23 +199,37 @@ def _segment_batches(batch: pa.RecordBatch, length: int, buckets: int) -> Iterat
         return
     row, at, counts, mark = (np.concatenate(x) for x in zip(*found, strict=True))
     bucket = ((mark >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    bucket, row, at, counts, mark = (x[order] for x in (bucket, row, at, counts, mark))
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]])
+    known = _beyond_two(mark)
+    # Half of the hash is enough here: a chance match only sends a segment on in vain.
+    mark = np.where(known, bucket, mark.astype(np.uint32)).astype(np.uint32)
+    bucket[known] = ids[0] % buckets
+    order = np.lexsort((bucket, known))
+    bucket, known, row, at, counts, mark = (x[order] for x in (bucket, known, row, at, counts, mark))
+    new = (np.diff(bucket) != 0) | (known[1:] != known[:-1])
+    cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(bucket)]])
     start = (at - offsets[row]).astype(np.int32)
     yield pa.record_batch(
         [
             pa.array(bucket[cuts[:-1]]),
-            # Half of the hash is enough here: a chance match only sends a segment on in vain.
-            _packed(mark.astype(np.uint32), cuts),
+            pa.array(known[cuts[:-1]]),
+            _packed(mark, cuts),
             _packed(ids[row], cuts),
             _packed(start, cuts),
             _packed(counts.astype(np.uint16), cuts),
         ],
-        names=["bucket", "mark", "doc", "start", "windows"],
+        names=["bucket", "known", "mark", "doc", "start", "windows"],
     )
 
 
+def _beyond_two(values: np.ndarray) -> np.ndarray:
+    """Whether each value has occurred at least twice before."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    beyond = np.zeros(len(values), bool)
+    beyond[order[2:]] = ordered[2:] == ordered[:-2]
+    return beyond
+
+
 def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """One binary value for each stretch of an array between two cuts."""
     return pa.array([_planes(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
@@ -228,14 +248,25 @@ def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
 
 def _repeated_segments(table: pa.Table) -> pa.Table:
     """The segments whose hash occurs more than once in the corpus."""
-    mark = _unpacked(table, "mark", np.uint32)
-    ordered = np.sort(mark)
-    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    keep = np.zeros(len(mark), bool)
-    if len(again):
-        spot = np.minimum(np.searchsorted(again, mark), len(again) - 1)
-        keep = again[spot] == mark
-    bucket = np.full(int(keep.sum()), table.column("bucket")[0].as_py(), np.int32)
+    counted, known = table.filter(pc.invert(table["known"])), table.filter(table["known"])
+    parts = []
+    if counted.num_rows:
+        mark = _unpacked(counted, "mark", np.uint32)
+        ordered = np.sort(mark)
+        again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        keep = np.zeros(len(mark), bool)
+        if len(again):
+            spot = np.minimum(np.searchsorted(again, mark), len(again) - 1)
+            keep = again[spot] == mark
+        bucket = np.full(int(keep.sum()), counted.column("bucket")[0].as_py(), np.int32)
+        parts.append(_places(counted, keep, bucket))
+    if known.num_rows:
+        bucket = _unpacked(known, "mark", np.uint32).astype(np.int32)
+        parts.append(_places(known, np.ones(len(bucket), bool), bucket))
+    return pa.concat_tables(parts)
+
+
+def _places(table: pa.Table, keep: np.ndarray, bucket: np.ndarray) -> pa.Table:
     return pa.table(
         {
             "doc_id": _unpacked(table, "doc", np.int64)[keep],

@@ -176,24 +176,46 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def logistic_regression(
     size: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, width: int, penalty: float = 1.0
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for sparse rows: size values each, end to end, at the given columns."""
+    """Weights and bias for sparse rows: size values each, end to end, at the given columns.
+
+    Newton's method, which needs few passes over the rows; conjugate gradients solve each step.
+    """
     row = np.repeat(np.arange(len(size)), size)
     label = label.astype(np.float64)
-    weights, bias = np.zeros(width), float(np.log(label.mean() / (1 - label.mean())))
-    ahead, ahead_bias, t = weights, bias, 1.0
-    # The curvature of the loss is at most a quarter of the largest squared row length.
-    curve = np.bincount(row, value**2, len(size)).max(initial=1.0)
-    rate = 4 / ((curve + 1) * len(size) + 4 * penalty)
-    for _ in range(2000):
-        z = ahead_bias + np.bincount(row, value * ahead[column], len(size))
-        error = 1 / (1 + np.exp(-np.clip(z, -500, 500))) - label
-        slope = np.bincount(column, value * error[row], width) + penalty * ahead
-        new, new_bias = ahead - rate * slope, ahead_bias - rate * error.sum()
-        done = np.abs(new - weights).max(initial=0) < 1e-6 and abs(new_bias - bias) < 1e-6
-        t, before = (1 + np.sqrt(1 + 4 * t * t)) / 2, t
-        ahead = new + (before - 1) / t * (new - weights)
-        ahead_bias = new_bias + (before - 1) / t * (new_bias - bias)
-        weights, bias = new, new_bias
-        if done:
+    # The last weight is the bias, which has no penalty.
+    weights = np.append(np.zeros(width), np.log(label.mean() / (1 - label.mean())))
+    penalties = np.append(np.full(width, penalty), 0.0)
+
+    def by_row(x: np.ndarray) -> np.ndarray:
+        return x[-1] + np.bincount(row, value * x[column], len(size))
+
+    def by_column(x: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, value * x[row], width), x.sum())
+
+    def loss(z: np.ndarray, x: np.ndarray) -> float:
+        return np.logaddexp(0, z).sum() - label @ z + penalties @ x**2 / 2
+
+    z = by_row(weights)
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+        slope = by_column(chance - label) + penalties * weights
+        curve = chance * (1 - chance)
+        scale = np.append(np.bincount(column, value**2 * curve[row], width), curve.sum()) + penalties + 1e-12
+        step, rest = np.zeros(width + 1), -slope
+        ahead = rest / scale
+        size_now = size_first = rest @ ahead
+        for _ in range(200):
+            if size_now <= 1e-4 * size_first or size_now < 1e-14:
+                break
+            bent = by_column(curve * by_row(ahead)) + penalties * ahead
+            far = size_now / (ahead @ bent)
+            step, rest = step + far * ahead, rest - far * bent
+            size_now, size_before = rest @ (rest / scale), size_now
+            ahead = rest / scale + size_now / size_before * ahead
+        moved, now = by_row(step), loss(z, weights)
+        while loss(z + moved, weights + step) > now and np.abs(step).max() > 1e-6:
+            step, moved = step / 2, moved / 2
+        weights, z = weights + step, z + moved
+        if np.abs(step).max() < 1e-5:
             break
-    return weights, float(bias)
+    return weights[:-1], float(weights[-1])

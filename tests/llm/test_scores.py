@@ -38,3 +38,15 @@ def test_odd_rows_and_missing_labels(spark):
 def test_isotonic_pools_neighbours_in_the_wrong_order():
     got = quality.isotonic(np.array([0.0, 0.6, 0.2, 0.9]), np.array([1.0, 1.0, 3.0, 1.0]))
     assert got.tolist() == pytest.approx([0.0, 0.3, 0.3, 0.9])
+
+
+def test_logistic_regression_ends_where_the_loss_is_level():
+    rng = np.random.default_rng(3)
+    table = (rng.random((300, 8)) < 0.4) * rng.normal(size=8)
+    label = rng.random(300) < 1 / (1 + np.exp(1 - 2 * table.sum(axis=1)))
+    row, column = np.nonzero(table)
+    size = np.bincount(row, minlength=300)
+    weights, bias = toxicity.logistic_regression(size, column, table[row, column], label, 8)
+    error = 1 / (1 + np.exp(-(table @ weights + bias))) - label
+    assert np.abs(table.T @ error + weights).max() < 1e-3
+    assert abs(error.sum()) < 1e-3

@@ -1,10 +1,10 @@
 """Toxicity scores from character n-grams, scaled by naive Bayes log-count ratios.
 
-A text is lower-cased and cut into runs of three to five characters. Each run that occurs in it is
-a feature, however often. Its value is the naive Bayes log-count ratio: the log of how much more
-often it occurs in toxic texts than in others. A logistic regression on these values gives the
-score, so runs that say nothing about toxicity weigh nothing and a long text is not suspect for
-being long.
+A text is lower-cased and cut into runs of three to eight characters, long enough to tell toxic words
+from clean ones in languages with long words. Each run that occurs in it is a feature, however often.
+Its value is the naive Bayes log-count ratio: the log of how much more often it occurs in toxic texts
+than in others. A logistic regression on these values gives the score, so runs that say nothing about
+toxicity weigh nothing and a long text is not suspect for being long.
 
 Training takes a bounded sample of labelled rows (TRAINING_ROWS, the rows with the smallest hash of
 their id). Spark counts the features; the most telling ones (FEATURES, by chi-square) go to the
@@ -31,7 +31,8 @@ from fieldprofile.session import materialize
 
 TRAINING_ROWS = 20_000
 FEATURES = 4096
-LENGTHS = (3, 4, 5)
+#: Of the sets tried, the one with the least log loss in cross-validation.
+LENGTHS = (3, 4, 5, 6, 7, 8)
 #: Features are told apart by this many bits of their hash.
 HASH_BITS = 22
 
@@ -130,14 +131,14 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         with np.errstate(over="ignore"):
             value = points.astype(np.uint64) + np.uint64(1)
             sums, width = value, 1
+            row = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+            left = ends[row] - np.arange(len(row))
             while width < max(LENGTHS):
                 sums = sums[:-1] * np.uint64(0x9E3779B97F4A7C15) + value[width:]
                 width += 1
                 if width in LENGTHS:
                     mixed = (sums ^ sums >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-                    at = np.arange(len(mixed))
-                    row = np.searchsorted(ends, at, side="right")
-                    inside = at + width <= ends[np.minimum(row, len(ends) - 1)]
+                    inside = np.flatnonzero(left[: len(mixed)] >= width)
                     yield first + row[inside], (mixed >> np.uint64(64 - HASH_BITS))[inside].astype(np.int64)
 
 

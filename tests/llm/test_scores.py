@@ -20,6 +20,17 @@ def test_held_out_accuracy(spark, sf001, query, label, least):
     assert scored.where("score IS NULL OR score < 0 OR score > 1").count() == 0
 
 
+def test_toxic_documents_are_found_in_every_language(spark, data_root):
+    """Most documents are clean, so accuracy alone would not show that those of one language are missed."""
+    folder = os.path.join(data_root, "sf0.1")
+    scored = queries.toxicity_scores(spark, folder).where("held_out").select("doc_id", "predicted")
+    toxic = spark.read.parquet(os.path.join(folder, "labels.parquet")).where("toxic = 1").select("doc_id")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
+    found = scored.join(toxic, "doc_id").join(docs, "doc_id").toPandas().groupby("lang").predicted.mean()
+    assert len(found) == 4
+    assert found.min() > 0.6, found.to_dict()
+
+
 ODD = [(1, None), (2, ""), (3, "word " * 100000), (4, "fine"), (4, "fine"), (None, "no id")]
 
 

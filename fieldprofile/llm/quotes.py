@@ -5,13 +5,17 @@ out and uses them to find out who answered whom:
 
 1. A message is parsed into passages: its lines, each with its quote level.
 2. Passages are normalised (lower case, single spaces) and hashed.
-3. Quoted passages are joined to the messages of the same mailbox that wrote them. A passage stands
-   for the first message that wrote it. A message answers the one that wrote most of what it quotes
-   at level one, since that one quoted the deeper levels already; among equals, the latest.
-4. Following the replies upward gives each message its conversation and its depth in it.
+3. All that a message quotes, with the deeper levels, is compared with what earlier messages of the
+   mailbox say and quote themselves. Short answers such as "yes, please" occur in many conversations;
+   the quotes below tell them apart. Of several such messages, the latest before the reply counts.
+4. Where no message fits as a whole (the quote was shortened or edited), single passages decide. A
+   passage stands for the first message that wrote it. A message answers the one that wrote most of what
+   it quotes at level one; among equals, the latest.
+5. Following the replies upward gives each message its conversation and its depth in it.
 
 Everything is DataFrame expressions. Each join has one row per passage or message on one side, so a
-phrase that a third of all messages share adds no rows. Replies are followed by doubling: each
+phrase that a third of all messages share adds no rows, and the search for the latest message is split by
+time as well as by phrase. Replies are followed by doubling: each
 pass jumps twice as far, and its result is written to the checkpoint folder.
 
 Defined results for odd rows: NULL and empty texts quote nothing and give an empty text; quotes whose
@@ -22,7 +26,7 @@ id, the one with the greatest text counts. Other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldprofile.session import materialize
@@ -74,18 +78,25 @@ def _marked(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "\r\n?", "\n"), QUOTE_MARK, ">")
 
 
+def _level(line: Column) -> Column:
+    return F.length(F.regexp_extract(line, "^>*", 0))
+
+
+def _body(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, "^>+", "")), r"\s+", " "))
+
+
 def passages(messages: DataFrame) -> DataFrame:
     """mailbox, message_id, sent, level, hash of every line that is not blank."""
     line = F.explode(F.split(_marked(F.col("text")), "\n")).alias("line")
-    body = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", "^>+", "")), r"\s+", " "))
     return (
         messages.select("mailbox", "message_id", "sent", line)
         .select(
             "mailbox",
             "message_id",
             "sent",
-            F.length(F.regexp_extract("line", "^>*", 0)).alias("level"),
-            body.alias("body"),
+            _level(F.col("line")).alias("level"),
+            _body(F.col("line")).alias("body"),
         )
         .where("body <> ''")
         .select("mailbox", "message_id", "sent", "level", F.sha2("body", 256).alias("hash"))
@@ -94,13 +105,16 @@ def passages(messages: DataFrame) -> DataFrame:
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """mailbox, message_id, reply_to of every message."""
+    keys = ["mailbox", "message_id"]
+    whole = materialize(whole_links(messages))
     found = passages(messages)
     place = F.struct("sent", "message_id")
     first = (
         found.where("level = 0").groupBy("mailbox", "hash").agg(F.min(place).alias("writer"))
     )
     answered = (
-        found.where("level = 1")
+        passages(messages.join(whole, keys, "left_anti"))
+        .where("level = 1")
         .join(first, ["mailbox", "hash"])
         .where(F.col("writer") < place)
         .groupBy("mailbox", "message_id", "writer")
@@ -109,7 +123,101 @@ def reply_links(messages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "writer")).alias("best"))
         .select("mailbox", "message_id", F.col("best.writer.message_id").alias("reply_to"))
     )
-    return messages.select("mailbox", "message_id").join(answered, ["mailbox", "message_id"], "left")
+    return messages.select(keys).join(whole.unionByName(answered), keys, "left")
+
+
+def whole_links(messages: DataFrame) -> DataFrame:
+    """mailbox, message_id, reply_to where an earlier message says and quotes all that is quoted.
+
+    Mail programs may leave out the deepest quotes, so the original may quote more than the reply
+    shows. A reply with fewer levels than others of its mailbox lost none: there, an original that
+    quotes nothing more comes first.
+    """
+    levels = _levels(messages)
+    deepest = levels.groupBy("mailbox").agg(F.max(F.array_max("parts.level")).alias("deepest"))
+    last = F.element_at("parts", -1)["level"]
+
+    def key(hash_: Column, complete: bool) -> Column:
+        return F.struct(F.lit(complete).alias("complete"), hash_.alias("hash"))
+
+    said = _chain(F.col("parts"), 0)
+    written = F.array_append(F.transform(said, lambda x: key(x, False)), key(F.element_at(said, -1), True))
+    quoted = F.element_at(_chain(F.filter("parts", lambda x: x["level"] > 0), 1), -1)
+    asked = F.when(last < F.col("deepest"), F.array(key(quoted, False), key(quoted, True))).otherwise(
+        F.array(key(quoted, False))
+    )
+    place = ["mailbox", "sent", "message_id"]
+    rows = levels.select(*place, F.lit(True).alias("writes"), F.explode(written).alias("key")).unionByName(
+        levels.where(last > 0)
+        .join(deepest, "mailbox")
+        .select(*place, F.lit(False).alias("writes"), F.explode(asked).alias("key"))
+    )
+    return (
+        _latest_writers(rows)
+        .groupBy("mailbox", "message_id")
+        .agg(F.max(F.struct("key.complete", "writer")).alias("best"))
+        .select("mailbox", "message_id", F.col("best.writer.message_id").alias("reply_to"))
+    )
+
+
+def _levels(messages: DataFrame) -> DataFrame:
+    """mailbox, message_id, sent, parts: level and hash of all lines of each level, if there are any."""
+    lines = F.transform(
+        F.split(_marked(F.col("text")), "\n"),
+        lambda line: F.struct(_level(line).alias("level"), _body(line).alias("body")),
+    )
+
+    def part(level: Column) -> Column:
+        bodies = F.filter("lines", lambda line: line["level"] == level)["body"]
+        return F.struct(level.alias("level"), F.sha2(F.array_join(bodies, "\n"), 256).alias("hash"))
+
+    place = ["mailbox", "message_id", "sent"]
+    return materialize(
+        messages.select(*place, F.filter(lines, lambda line: line["body"] != "").alias("lines"))
+        .where(F.size("lines") > 0)
+        .select(*place, F.transform(F.array_sort(F.array_distinct("lines.level")), part).alias("parts"))
+    )
+
+
+def _chain(parts: Column, above: int) -> Column:
+    """For each level, a hash of it and those before it, counted from the level given."""
+
+    def longer(hashes: Column, part: Column) -> Column:
+        before = F.get(hashes, F.size(hashes) - 1)
+        level = (part["level"] - above).cast("string")
+        return F.array_append(hashes, F.sha2(F.concat_ws(" ", before, level, part["hash"]), 256))
+
+    return F.aggregate(parts, F.array().cast("array<string>"), longer)
+
+
+def _latest_writers(rows: DataFrame) -> DataFrame:
+    """mailbox, message_id, key, writer: the last message before each asking one that wrote its key.
+
+    Rows are dealt out by key and time, so that a key that many messages share is spread over
+    partitions. Each partition then needs only the last writer from those before it.
+    """
+    order = ["sent", "message_id", "writes"]
+    dealt = materialize(
+        rows.repartitionByRange("mailbox", "key", *order).withColumn("part", F.spark_partition_id())
+    )
+    writer = F.max(F.when(F.col("writes"), F.struct("sent", "message_id")))
+    before = Window.partitionBy("mailbox", "key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # Only keys that go on from one partition to the next have a row here: fewer than partitions.
+    carried = (
+        dealt.groupBy("mailbox", "key", "part")
+        .agg(writer.alias("writer"))
+        .select("mailbox", "key", "part", F.max("writer").over(before).alias("carried"))
+        .where("carried IS NOT NULL")
+    )
+    within = Window.partitionBy("mailbox", "key", "part").orderBy(*order)
+    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        dealt.withColumn("near", writer.over(within))
+        .where("NOT writes")
+        .join(F.broadcast(carried), ["mailbox", "key", "part"], "left")
+        .select("mailbox", "message_id", "key", F.coalesce("near", "carried").alias("writer"))
+        .where("writer IS NOT NULL")
+    )
 
 
 def follow(replies: DataFrame) -> DataFrame:

@@ -125,6 +125,26 @@ def test_conversations(spark):
     assert conversations(given.limit(0)).count() == 0
 
 
+def test_same_words_in_several_conversations(spark):
+    """Made-up messages that begin and go on alike; only time and the deeper quotes tell them apart."""
+    turns = {
+        10: ["Hello", "Which day?", "Yes, please", "Done"],
+        20: ["Hello", "Which colour?", "Yes, please", "Sent"],
+        30: ["Hello", "Which colour?", "No", "Yes, please", "Hello", "Bye"],
+    }
+    rows, expected = [], {}
+    for start, texts in turns.items():
+        for i, text in enumerate(texts):
+            quotes = [f"{'> ' * by}{texts[i - by]}" for by in (2, 1) if i >= by]
+            # The second conversation begins before the first ends.
+            sent = datetime(2024, 1, 1, start // 30, 2 * i + (3 if start == 20 else 0))
+            rows.append(("m", start + i, sent, "a", "\n".join([*quotes, "", text])))
+            expected[start + i] = (start, i, start + i - 1 if i else None)
+    given = spark.createDataFrame(rows, "mailbox string, message_id long, sent timestamp, role string, text string")
+    got = {r.message_id: (r.conversation_id, r.depth, r.reply_to) for r in conversations(given).collect()}
+    assert got == expected
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     vectors = np.round(rng.normal(size=(300, 8)), 1)

@@ -118,8 +118,15 @@ OTHER_WORDS = frozenset(
     "toolbar widget widgets".split()
 )
 
+# Beginnings of names that tell what a page has or lacks, such as has-sidebar; they mark no part.
+ABOUT = frozenset("has no with without".split())
+# Those of OTHER_WORDS whose parts often hold articles of their own.
+WITH_ARTICLES = frozenset("comment comments discussion disqus recommended related replies reply respond".split())
+# Why a part is not content: only by its names, which an article in it overrules, or for good.
+BY_NAME, BY_KIND = 1, 2
+
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -143,7 +150,7 @@ class Block:
 class _Place:
     """The open tags around a point of the page, and the text since the last break."""
 
-    open_: list[tuple[str, bool, bool]] = field(default_factory=list)
+    open_: list[tuple[str, bool, int]] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     links: list[str] = field(default_factory=list)
     in_link: bool = False
@@ -151,15 +158,17 @@ class _Place:
     def block(self) -> Iterator[Block]:
         text = " ".join(html.unescape("".join(self.pieces)).split())
         if text:
-            _, article, other = self.open_[-1] if self.open_ else ("", False, False)
+            _, article, other = self.open_[-1] if self.open_ else ("", False, 0)
             linked = len(html.unescape(" ".join(self.links)).split())
-            yield Block(text, linked, article, other)
+            yield Block(text, linked, article, other > 0)
         self.pieces, self.links = [], []
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page, in order."""
     place, at = _Place(), 0
+    # Several articles may be comments or teasers; a single one is what the page is about.
+    central = ("main", "article") if len(re.findall(r"<article\b", page, re.IGNORECASE)) == 1 else ("main",)
     for token in TOKEN.finditer(page):
         _add(place, page[at : token.start()])
         at = token.end()
@@ -171,7 +180,7 @@ def blocks(page: str) -> Iterator[Block]:
         if tag == "br":
             place.pieces.append(" ")
         names = "" if closing else token[4]
-        if tag in INLINE and not (names and _is_other(tag, names, False)):
+        if tag in INLINE and not (names and _other_part(tag, names, False)):
             if not closing or not any(name == tag for name, *_ in place.open_):
                 continue
         yield from place.block()
@@ -182,8 +191,10 @@ def blocks(page: str) -> Iterator[Block]:
                 # These end where the next one of their kind begins.
                 if place.open_ and place.open_[-1][0] == tag:
                     place.open_.pop()
-            _, article, other = place.open_[-1] if place.open_ else ("", False, False)
-            other = other or _is_other(tag, names, article)
+            _, article, other = place.open_[-1] if place.open_ else ("", False, 0)
+            if tag in central and other == BY_NAME and not article:
+                other = 0
+            other = max(other, _other_part(tag, names, article))
             place.open_.append((tag, article or tag in ("article", "main"), other))
     _add(place, page[at:])
     yield from place.block()
@@ -203,16 +214,20 @@ def _close(place: _Place, tag: str) -> None:
             return
 
 
-def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
+def _other_part(tag: str, attributes: str, in_article: bool) -> int:
+    """BY_KIND or BY_NAME if the tag begins a part that is not content, else 0."""
     if tag in OTHER_PARTS or tag == "header" and not in_article:
-        return True
+        return BY_KIND
     if tag in ("html", "body", "article", "main") or not attributes.strip():
-        return False
+        return 0
+    if HIDDEN.search(attributes):
+        return BY_KIND
     for value in NAMES.findall(attributes):
-        words = "".join(value).lower().replace("_", "-").split()
-        if any(w in OTHER_WORDS or OTHER_WORDS.intersection(w.split("-")) for w in words):
-            return True
-    return bool(HIDDEN.search(attributes))
+        for word in "".join(value).lower().replace("_", "-").split():
+            parts = word.split("-")
+            if word in OTHER_WORDS or parts[0] not in ABOUT and OTHER_WORDS.intersection(parts):
+                return BY_KIND if WITH_ARTICLES.intersection(parts) else BY_NAME
+    return 0
 
 
 def features(found: list[Block]) -> np.ndarray:

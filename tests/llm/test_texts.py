@@ -36,6 +36,19 @@ def test_main_text(spark):
     assert main_text(pages.limit(0), "html", "id").count() == 0
 
 
+def test_names_around_the_article_do_not_hide_it():
+    tree, text = default_tree(), "word " * 40 + "end."
+    for name in ("layout has-sidebar", "no-comments", "page widget"):
+        assert extract(f"<div class='{name}'><article><p>{text}</p></article></div>", tree) == text
+    assert extract(f"<div class='has-sidebar'><p>{text}</p></div>", tree) == text
+    assert extract(f"<p>{text}</p><svg class='x'/><p>{text}</p>", tree) == f"{text} {text}"
+    # Comments and hidden parts stay out, also where they are marked up as articles.
+    comment = f"<article><p>{text}</p></article>"
+    assert extract(f"<article><p>Yes, {text}</p></article><div id='comments'>{comment}</div>", tree) == f"Yes, {text}"
+    assert extract(f"<p>Yes, {text}</p><div id='comments'>{comment}</div>", tree) == f"Yes, {text}"
+    assert extract(f"<div hidden>{comment}</div>", tree) == ""
+
+
 def field(number, value):
     """One field of a protocol buffer message."""
     if isinstance(value, int):

@@ -14,6 +14,7 @@ from fieldprofile.llm.neighbours import nearest
 from fieldprofile.llm.packing import byte_tokens, pack
 from fieldprofile.llm.repeats import remove_repeats
 from fieldprofile.llm.simhash import near_copies
+from fieldprofile.llm.token_counts import token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,6 +90,16 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return copy_groups(table(spark, folder, "documents"), digest_all=True)
 
 
+def counted_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of limit tokens.
+
+    tokenizer_file is a tokenizer's .json file; without one, word_bpe_49k.json in the folder that
+    TOKENIZER_DIR names.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts(table(spark, folder, "documents"), path).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def _remainder(divisor: int, wanted: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor == wanted
 

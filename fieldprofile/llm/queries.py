@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldprofile.llm import pieces, quality, toxicity
+from fieldprofile.llm.alignment import align, link_counts
 from fieldprofile.llm.exact_copies import copy_groups
 from fieldprofile.llm.main_text import main_text
 from fieldprofile.llm.neighbours import nearest
@@ -100,6 +101,21 @@ def counted_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
     return token_counts(table(spark, folder, "documents"), path).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def aligned_tokens(
+    spark: SparkSession, folder: str, tokenizer_file: str | None = None, pieces_file: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a digest of the groups.
+
+    Without files, byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    first = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    second = pieces_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align(table(spark, folder, "documents"), first, second)
+    # The groups are several times as long as the texts, so only their digest is kept.
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
 def _remainder(divisor: int, wanted: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor == wanted
 

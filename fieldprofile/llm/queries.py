@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldprofile.llm import pieces, quality, toxicity
-from fieldprofile.llm.alignment import align, link_counts
+from fieldprofile.llm.alignment import align
 from fieldprofile.llm.exact_copies import copy_groups
 from fieldprofile.llm.main_text import main_text
 from fieldprofile.llm.neighbours import nearest
@@ -16,6 +19,7 @@ from fieldprofile.llm.packing import byte_tokens, pack
 from fieldprofile.llm.repeats import remove_repeats
 from fieldprofile.llm.simhash import near_copies
 from fieldprofile.llm.token_counts import token_counts
+from fieldprofile.llm.turns import repair
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,10 +114,50 @@ def aligned_tokens(
     """
     first = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     second = pieces_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    aligned = align(table(spark, folder, "documents"), first, second)
-    # The groups are several times as long as the texts, so only their digest is kept.
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    docs = table(spark, folder, "documents")
+    return align(docs, first, second, of_groups=_digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def repaired_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ids, with a digest of what is left of it.
+
+    turns has conv_id, turn, role, text; conversations without any get counts of 0.
+    """
+    repaired = repair(turns)
+    # A digest needs the turns one after the other, but never more than a batch of them at once.
+    digests = repaired.turns.repartition("conv_id").sortWithinPartitions("conv_id", "place", "step").select(
+        "conv_id", F.concat("role", F.lit(":"), "text").alias("line")
+    ).mapInArrow(_digests_of_lines, "conv_id long, repaired_sha256 string")
+    found = repaired.audits.join(digests, "conv_id", "left")
+    nothing = {name: 0 for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")}
+    return (
+        ids.select(F.col("conv_id").cast("long")).distinct().join(found, "conv_id", "left")
+        .fillna(nothing | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+    )
+
+
+def _digests_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the lines of each id, which come in order."""
+    current, sha = None, None
+
+    def done() -> pa.RecordBatch:
+        return pa.record_batch([pa.array([current], pa.int64()), [sha.hexdigest()]], names=["conv_id", "repaired_sha256"])
+
+    for batch in batches:
+        for conv_id, line in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if sha and conv_id == current:
+                sha.update(b"\n")
+            else:
+                if sha:
+                    yield done()
+                current, sha = conv_id, hashlib.sha256()
+            sha.update(line.encode())
+    if sha:
+        yield done()
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest() if text else ""
 
 
 def _remainder(divisor: int, wanted: int) -> Column:

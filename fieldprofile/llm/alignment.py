@@ -5,8 +5,8 @@ are cut into groups: the smallest runs of tokens that cover the same bytes on bo
 before a token that begins with a space are anchors. They split the text into windows of a word or so,
 and since words recur, a window is aligned once and looked up by its token ids from then on.
 
-An id pair is linked in a document where both ids occur in one group. link_counts finds for every link
-in how many documents its pair is linked. Documents are gathered in blocks of bounded size with one list
+An id pair is linked in a document where both ids occur in one group. Every link is weighed by the number
+of documents in which its pair is linked. Documents are gathered in blocks of bounded size with one list
 of distinct pairs each; only these lists are counted and joined, so a pair that occurs in every document
 is one row per block, and the counts of a block's pairs go back to it instead of to every document.
 
@@ -21,8 +21,7 @@ import json
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +40,16 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space this long overflows the stack of the faster encoder.
 LONG_SPACE = re.compile(r"\s{256}")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-#: Characters of text whose alignments are handed on together.
-PART = 1 << 20
-#: Ids of windows that a task remembers.
-REMEMBERED = 1 << 21
-#: Links of the documents in one block.
-BLOCK_LINKS = 1 << 21
+#: Stands between the ids of both sides in a window's key; no id is -1.
+BETWEEN = b"\xff" * 4
+#: Bytes of aligned windows that a task remembers.
+REMEMBERED = 96 << 20
+#: Links and tokens of the documents in one block.
+BLOCK_LINKS = 1 << 20
+#: What is stored of a document, and of an id pair of a block.
+COUNTED = "doc_id long, n_a long, n_b long, n_groups long, groups string"
+DOCUMENT = f"block long, {COUNTED}, packed binary"
+PAIR = "number int, link long, documents long"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -101,53 +104,63 @@ class PieceEncoder:
 
 
 class Windows(dict):
-    """Number of each window by its token ids; a window is aligned when it is first looked up."""
+    """Alignments of windows by their token ids; a window is aligned when it is first looked up.
+
+    A value is the window's groups as text, and its links as pairs of numbers: an id pair and how often
+    its ids meet. An id pair may come more than once.
+    """
 
     def __init__(self, sizes: tuple[list[int], list[int]]) -> None:
         super().__init__()
         self.sizes = sizes
-        self.forget()
+        self.held = 0
 
     def forget(self) -> None:
         self.clear()
         self.held = 0
-        self.groups: list[str] = []
-        self.links: list[list[int]] = []
-        self.times: list[list[int]] = []
-
-    def __missing__(self, ids: tuple[bytes, bytes]) -> int:
-        first, second = (array("i", side).tolist() for side in ids)
-        groups, links = [], Counter()
-        for a, b in _groups(first, second, *self.sizes):
+
+    def __missing__(self, ids: bytes) -> tuple[str, bytes]:
+        both = array("i", ids).tolist()
+        middle = both.index(-1)
+        groups, links = [], []
+        for a, b in _groups(both[:middle], both[middle + 1 :], *self.sizes):
+            if len(a) == len(b) == 1:
+                groups.append(f"{a[0]}|{b[0]}")
+                links += a[0] << 32 | b[0], 1
+                continue
             groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            times = Counter(b)
-            for i, n in Counter(a).items():
-                for j, m in times.items():
-                    links[i << 32 | j] += n * m
-        self.groups.append(";".join(groups))
-        self.links.append(list(links))
-        self.times.append(list(links.values()))
-        self.held += len(first) + len(second) + len(links)
-        self[ids] = number = len(self.groups) - 1
-        return number
+            if len(a) * len(b) < 64:
+                for i in a:
+                    for j in b:
+                        links += i << 32 | j, 1
+            else:
+                times = Counter(b)
+                for i, n in Counter(a).items():
+                    for j, m in times.items():
+                        links += i << 32 | j, n * m
+        self[ids] = found = ";".join(groups), array("q", links).tobytes()
+        # Python's own share of an entry is about 300 bytes.
+        self.held += 300 + len(ids) + len(found[0]) + len(found[1])
+        return found
 
 
 def _groups(
     first: list[int], second: list[int], sizes_a: list[int], sizes_b: list[int]
-) -> Iterator[tuple[list[int], list[int]]]:
+) -> list[tuple[list[int], list[int]]]:
     """Cut two runs of tokens over the same bytes wherever both have an end."""
-    i = j = low_a = low_b = ahead = 0
-    while i < len(first) or j < len(second):
+    found, low, ahead, j = [], 0, 0, 0
+    a: list[int] = []
+    for i in first:
         # ahead: by how many bytes the first side is further than the second.
-        if ahead <= 0:
-            ahead += sizes_a[first[i]]
-            i += 1
-        else:
+        a.append(i)
+        ahead += sizes_a[i]
+        while ahead > 0:
             ahead -= sizes_b[second[j]]
             j += 1
         if not ahead:
-            yield first[low_a:i], second[low_b:j]
-            low_a, low_b = i, j
+            found.append((a, second[low:j]))
+            a, low = [], j
+    return found
 
 
 class Aligner:
@@ -157,94 +170,85 @@ class Aligner:
         self.spaced = np.array([v.startswith(b" ") for v in first.values])
         self.windows = Windows(tuple(s.tolist() for s in self.sizes))
 
-    def align(self, text: str) -> tuple:
-        """n_a, n_b, n_groups, groups, links, times of a text."""
+    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
+        """n_a, n_b, n_groups, groups of a text, and its links: id pairs and how often each occurs."""
         whole = " " + text
         first, second = self.encoders[0](whole), self.encoders[1](text)
         data = whole.encode()
         for ids, encoder in zip((first, second), self.encoders, strict=True):
             if not text or b"".join(map(encoder.values.__getitem__, ids)) != data:
-                return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+                return 0, 0, 0, "", np.zeros((2, 0), np.int64)
         a, b = np.array(first, np.int32), np.array(second, np.int32)
-        ends = (np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b), strict=True))
-        shared, i, j = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        ends_a, ends_b = (np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b), strict=True))
+        j = np.searchsorted(ends_b, ends_a)
+        i = np.flatnonzero(ends_b[j] == ends_a)
+        j = j[i]
         anchors = np.append(self.spaced[a[i[:-1] + 1]], True)
-        to_a, to_b = ((at[anchors] + 1) * 4 for at in (i, j))
-        from_a, from_b = (np.append(0, to[:-1]).tolist() for to in (to_a, to_b))
+        to_a, to_b = (((at[anchors] + 1) * 4).tolist() for at in (i, j))
         a_bytes, b_bytes, windows = a.tobytes(), b.tobytes(), self.windows
         if windows.held > REMEMBERED:
             windows.forget()
-        found = [
-            windows[a_bytes[p:q], b_bytes[r:s]]
-            for p, q, r, s in zip(from_a, to_a.tolist(), from_b, to_b.tolist(), strict=True)
-        ]
-        links, times = (
-            np.fromiter(chain.from_iterable(map(lists.__getitem__, found)), np.int64)
-            for lists in (windows.links, windows.times)
+        groups, links = zip(
+            *[
+                windows[a_bytes[p:q] + BETWEEN + b_bytes[r:s]]
+                for p, q, r, s in zip([0, *to_a], to_a, [0, *to_b], to_b, strict=False)
+            ],
+            strict=True,
         )
-        links, place = np.unique(links, return_inverse=True)
-        times = np.bincount(place, times, len(links)).astype(np.int64)
-        return len(a), len(b), len(shared), ";".join(map(windows.groups.__getitem__, found)), links, times
+        pairs, times = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2).T
+        return len(a), len(b), len(i), ";".join(groups), _added_up(pairs, times)
+
+
+def _added_up(pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return np.stack([pairs[first], np.add.reduceat(times[order], first)])
 
 
 def align(
-    docs: DataFrame, tokenizer_file: str, pieces_file: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    pieces_file: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    of_groups: Callable[[str], str] = str,
 ) -> DataFrame:
-    """The alignment of every document: doc_id, n_a, n_b, n_groups, groups, links, times.
+    """doc_id, n_a, n_b, n_groups, groups, n_links, n_best, count_sum of every document.
 
     tokenizer_file is a byte-level BPE tokenizer's .json file (side a), pieces_file a SentencePiece
     model that puts a space before a text (side b); so side a gets the text with a space before it.
-    groups lists the ids of each group as a1,a2|b1;a3|b2,b3. links has each linked id pair once, as
-    a * 2^32 + b, and times how often its ids meet in a group.
+    groups lists the ids of each group as a1,a2|b1;a3|b2,b3. It is several times as long as the text:
+    of_groups may shorten it, to a digest for instance, before it leaves its task.
+
+    A link is an occurrence of an id of each side in one group. Its count is the number of documents
+    in which the pair is linked. n_best counts the links whose count no other pair with the same id on
+    side a exceeds, count_sum adds up the counts of all links.
     """
+    spark = docs.sparkSession
     # Both have the size of a vocabulary, whatever the number of documents.
-    encoders = docs.sparkSession.sparkContext.broadcast((ByteLevelEncoder(tokenizer_file), PieceEncoder(pieces_file)))
+    encoders = spark.sparkContext.broadcast((ByteLevelEncoder(tokenizer_file), PieceEncoder(pieces_file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*encoders.value)
+        block, rows, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            low, size, rows = 0, 0, []
-            for i, text in enumerate(batch.column(1)):
-                text = text.as_py() or ""
-                rows.append(aligner.align(text))
-                size += len(text)
-                if size >= PART or i == batch.num_rows - 1:
-                    yield _record_batch(batch.column(0).slice(low, len(rows)), rows)
-                    low, size, rows = i + 1, 0, []
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string")).mapInArrow(
-        run,
-        "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>, times array<long>",
-    )
-
-
-def _record_batch(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
-    *counts, groups, links, times = zip(*rows, strict=True)
-    ends = np.cumsum([0, *map(len, links)]).astype(np.int32)
-    lists = (pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(x))) for x in (links, times))
-    return pa.record_batch(
-        [ids, *(pa.array(c, pa.int64()) for c in counts), pa.array(groups), *lists],
-        names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links", "times"],
-    )
+            for doc_id, text in zip(*batch.columns, strict=True):
+                *counts, groups, links = aligner.align(text.as_py() or "")
+                rows.append((doc_id.as_py(), *counts, of_groups(groups), links))
+                size += len(links[0]) + counts[0]
+                if size >= BLOCK_LINKS:
+                    yield from _packed(block, rows)
+                    block, rows, size = block + 1, [], 0
+        if rows:
+            yield from _packed(block, rows)
 
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """Replace links and times of an alignment by n_links, n_best and count_sum.
-
-    A link's count is the number of documents in which its id pair is linked. n_links counts all
-    links, n_best those whose count no other pair with the same id on side a exceeds, count_sum adds up
-    their counts. Other columns stay.
-    """
-    spark = aligned.sparkSession
-    kept = aligned.drop("links", "times")
-    packed = (
-        aligned.select(F.struct(*kept.columns).alias("kept"), "links", "times")
-        .mapInArrow(_pack, f"block long, kept {kept.schema.simpleString()}, n_links long, packed binary, "
-                           "number int, link long, documents long")
-    )
     path = work_dir(spark, "links")
-    packed.write.parquet(path)
-    stored = spark.read.parquet(path)
+    docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string")).mapInArrow(
+        run, f"{DOCUMENT}, {PAIR}"
+    ).write.parquet(path)
+    # Read twice, since Spark cannot group two selections of one frame together.
+    documents, stored = (spark.read.schema(f"{DOCUMENT}, {PAIR}").parquet(path) for _ in range(2))
     pairs = stored.where("link IS NOT NULL").select("block", "number", "link", "documents")
     # One id of side a has at most as many pairs as side b has ids.
     same_a = Window.partitionBy(F.shiftright("link", 32))
@@ -254,70 +258,41 @@ def link_counts(aligned: DataFrame) -> DataFrame:
         .select("link", "total", (F.col("total") == F.max("total").over(same_a)).alias("best"))
     )
     known = pairs.join(totals, "link").select("block", "number", "total", "best")
-    # Read apart, since Spark cannot group two selections of one frame together.
-    documents = (
-        spark.read.schema(stored.schema)
-        .parquet(path)
-        .where("link IS NULL")
-        .select("block", "kept", "n_links", "packed")
-    )
-    counted = (
-        documents.groupBy("block")
+    return (
+        documents.where("link IS NULL")
+        .drop("number", "link", "documents")
+        .groupBy("block")
         .cogroup(known.groupBy("block"))
-        .applyInArrow(_count, f"kept {kept.schema.simpleString()}, n_links long, n_best long, count_sum long")
+        .applyInArrow(_count, f"{COUNTED}, n_links long, n_best long, count_sum long")
     )
-    return counted.select("kept.*", "n_links", "n_best", "count_sum")
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the distinct links of each block; documents keep numbers, and the block a list of links."""
-    block = TaskContext.get().partitionId() << 32
-    held, size = [], 0
-    for batch in batches:
-        step = max(1, batch.num_rows * BLOCK_LINKS // max(1, len(batch.column(1).flatten())))
-        for low in range(0, batch.num_rows, step):
-            held.append(batch.slice(low, step))
-            size += len(held[-1].column(1).flatten())
-            if size >= BLOCK_LINKS:
-                yield from _packed(block, held)
-                block, held, size = block + 1, [], 0
-    if held:
-        yield from _packed(block, held)
-
-
-def _packed(block: int, held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(held).combine_chunks()
-    lists = rows.column("links").combine_chunks()
-    sizes = np.diff(np.array(lists.offsets))
-    links, number = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    times = rows.column("times").combine_chunks().flatten().to_numpy()
-    ends = np.cumsum(sizes)
+
+
+def _packed(block: int, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """A block's documents, whose links are numbers, and the id pairs that these stand for."""
+    *columns, links = zip(*rows, strict=True)
+    sizes = np.array([x.shape[1] for x in links])
+    pairs, times = np.concatenate(links, axis=1)
+    pairs, number = np.unique(pairs, return_inverse=True)
     # Numbers rise within a document, so their steps are small and compress well.
-    steps = np.diff(number, prepend=0)
-    begins = (ends - sizes)[sizes > 0]
+    steps, begins = np.diff(number, prepend=0), (np.cumsum(sizes) - sizes)[sizes > 0]
     steps[begins] = number[begins]
-    planes = np.stack([steps, times]).astype(np.int64)
-    packed = [_planes(planes[:, end - size : end]) for end, size in zip(ends, sizes, strict=True)]
-    total = np.append(0, np.cumsum(times))
-    kept = rows.column("kept").combine_chunks()
-    names = ["block", "kept", "n_links", "packed", "number", "link", "documents"]
-    n = len(kept)
-    yield pa.record_batch(
-        [
-            pa.array(np.full(n, block)), kept, pa.array(total[ends] - total[ends - sizes]),
-            pa.array(packed, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-        ],
-        names=names,
-    )
-    n = len(links)
-    yield pa.record_batch(
-        [
-            pa.array(np.full(n, block)), pa.nulls(n, kept.type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
-            pa.array(np.arange(n, dtype=np.int32)), pa.array(links), pa.array(np.bincount(number, minlength=n)),
-        ],
-        names=names,
+    parts = np.split(np.stack([steps, times]), np.cumsum(sizes)[:-1], axis=1)
+    schema = pa.schema(
+        [("block", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
+         ("n_groups", pa.int64()), ("groups", pa.string()), ("packed", pa.binary()),
+         ("number", pa.int32()), ("link", pa.int64()), ("documents", pa.int64())]
     )
 
+    def batch(size: int, **given: object) -> pa.RecordBatch:
+        given["block"] = np.full(size, block)
+        columns = [pa.array(given[f.name], f.type) if f.name in given else pa.nulls(size, f.type) for f in schema]
+        return pa.record_batch(columns, schema=schema)
+
+    named = dict(zip(("doc_id", "n_a", "n_b", "n_groups", "groups"), columns, strict=True))
+    yield batch(len(rows), **named, packed=[_planes(part) for part in parts])
+    n = len(pairs)
+    yield batch(n, number=np.arange(n), link=pairs, documents=np.bincount(number, minlength=n))
+
 
 def _planes(numbers: np.ndarray) -> bytes:
     """Two rows of numbers, laid out by byte."""
@@ -326,14 +301,15 @@ def _planes(numbers: np.ndarray) -> bytes:
 
 def _count(documents: pa.Table, known: pa.Table) -> pa.Table:
     number = known.column("number").to_numpy()
-    total, best = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
-    total[number] = known.column("total").to_numpy()
-    best[number] = known.column("best").to_numpy()
-    sums = np.zeros((2, documents.num_rows), np.int64)
+    values = np.ones((3, len(number)), np.int64)
+    values[1, number] = known.column("best").to_numpy()
+    values[2, number] = known.column("total").to_numpy()
+    sums = np.zeros((3, documents.num_rows), np.int64)
     for i, packed in enumerate(documents.column("packed")):
         planes = np.frombuffer(packed.as_py(), np.uint8).reshape(8, -1)
         steps, times = np.ascontiguousarray(planes.T).view(np.int64).reshape(2, -1)
-        links = np.cumsum(steps)
-        sums[:, i] = times @ best[links], times @ total[links]
-    columns = [documents.column("kept"), documents.column("n_links"), pa.array(sums[0]), pa.array(sums[1])]
-    return pa.table(columns, names=["kept", "n_links", "n_best", "count_sum"])
+        sums[:, i] = values[:, np.cumsum(steps)] @ times
+    counted = documents.drop_columns(["block", "packed"])
+    for name, column in zip(("n_links", "n_best", "count_sum"), sums, strict=True):
+        counted = counted.append_column(name, pa.array(column))
+    return counted

@@ -78,7 +78,7 @@ def test_alignment_of_odd_texts(spark, files, monkeypatch, links_in_block):
     docs = spark.createDataFrame(
         [(i, t, 1, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, links int, kept string"
     ).repartition(2)
-    got = {r.doc_id: r for r in alignment.link_counts(alignment.align(docs, *files)).collect()}
+    got = {r.doc_id: r for r in alignment.align(docs, *files).collect()}
     for i, want in enumerate(brute_force(TEXTS, files)):
         r = got[i]
         assert (r.n_a, r.n_b, r.groups, r.n_links, r.n_best, r.count_sum) == want, TEXTS[i]
@@ -88,12 +88,12 @@ def test_alignment_of_odd_texts(spark, files, monkeypatch, links_in_block):
 def test_alignment_of_documents(spark, files, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").limit(150)
     texts = [r.text for r in docs.collect()]
-    got = alignment.link_counts(alignment.align(docs, *files)).orderBy("doc_id").collect()
+    got = alignment.align(docs, *files).orderBy("doc_id").collect()
     assert [(r.n_a, r.n_b, r.groups, r.n_links, r.n_best, r.count_sum) for r in got] == brute_force(texts, files)
 
 
 def test_no_documents_and_no_ids(spark, files):
     rows = spark.createDataFrame([(None, "a b"), (None, "a b"), (7, None)], "doc_id long, text string")
-    got = alignment.link_counts(alignment.align(rows, *files)).orderBy(F.col("n_a")).collect()
+    got = alignment.align(rows, *files).orderBy(F.col("n_a")).collect()
     assert [(r.doc_id, r.n_links, r.count_sum) for r in got] == [(7, 0, 0), (None, 2, 4), (None, 2, 4)]
-    assert alignment.link_counts(alignment.align(rows.limit(0), *files)).count() == 0
+    assert alignment.align(rows.limit(0), *files).count() == 0

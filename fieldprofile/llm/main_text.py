@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -99,7 +100,7 @@ EXAMPLES = """
 
 # Tags that do not interrupt a line of text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i ins kbd label mark q s samp "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 # Tags without an end tag.
@@ -125,9 +126,11 @@ WITH_ARTICLES = frozenset("comment comments discussion disqus recommended relate
 # Why a part is not content: only by its names, which an article in it overrules, or for good.
 BY_NAME, BY_KIND = 1, 2
 
+# A tag without an end reaches to the end of the page, and one whose quote is never closed to the next >.
+# So every tag that begins also matches, and no stretch of a page is searched again for each of its tags.
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z|["'][^>]*(?:>|\Z))|<[!?][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -151,6 +154,7 @@ class _Place:
     """The open tags around a point of the page, and the text since the last break."""
 
     open_: list[tuple[str, bool, int]] = field(default_factory=list)
+    count: Counter[str] = field(default_factory=Counter)
     pieces: list[str] = field(default_factory=list)
     links: list[str] = field(default_factory=list)
     in_link: bool = False
@@ -181,7 +185,7 @@ def blocks(page: str) -> Iterator[Block]:
             place.pieces.append(" ")
         names = "" if closing else token[4]
         if tag in INLINE and not (names and _other_part(tag, names, False)):
-            if not closing or not any(name == tag for name, *_ in place.open_):
+            if not closing or not place.count[tag]:
                 continue
         yield from place.block()
         if closing:
@@ -190,12 +194,13 @@ def blocks(page: str) -> Iterator[Block]:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
                 # These end where the next one of their kind begins.
                 if place.open_ and place.open_[-1][0] == tag:
-                    place.open_.pop()
+                    _close(place, tag)
             _, article, other = place.open_[-1] if place.open_ else ("", False, 0)
             if tag in central and other == BY_NAME and not article:
                 other = 0
             other = max(other, _other_part(tag, names, article))
             place.open_.append((tag, article or tag in ("article", "main"), other))
+            place.count[tag] += 1
     _add(place, page[at:])
     yield from place.block()
 
@@ -208,10 +213,11 @@ def _add(place: _Place, text: str) -> None:
 
 
 def _close(place: _Place, tag: str) -> None:
-    for i in range(len(place.open_) - 1, -1, -1):
-        if place.open_[i][0] == tag:
-            del place.open_[i:]
-            return
+    """Close the innermost open tag of this name, and all tags in it."""
+    ended = None if place.count[tag] else tag
+    while ended != tag:
+        ended = place.open_.pop()[0]
+        place.count[ended] -= 1
 
 
 def _other_part(tag: str, attributes: str, in_article: bool) -> int:

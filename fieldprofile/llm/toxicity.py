@@ -35,6 +35,8 @@ FEATURES = 4096
 LENGTHS = (3, 4, 5, 6, 7, 8)
 #: Features are told apart by this many bits of their hash.
 HASH_BITS = 22
+#: Features that a task hands on at once.
+BATCH_ROWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ def train(
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, feature = next(_found(batch.column(0), features), (np.zeros(0, np.int64),) * 2)
+            found = [(np.zeros(0, np.int64),) * 2, *_found(batch.column(0), features)]
+            row, feature = map(np.concatenate, zip(*found, strict=True))
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             found = pa.ListArray.from_arrays(pa.array(ends), pa.array(feature.astype(np.int32)))
             yield pa.record_batch([found, batch.column(1)], names=["found", "toxic"])
@@ -125,37 +128,36 @@ def scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row and hash of every run of characters of a column, a bounded part at a time."""
-    for first, ends, points in code_points(texts, lower=True):
-        with np.errstate(over="ignore"):
-            value = points.astype(np.uint64) + np.uint64(1)
-            sums, width = value, 1
-            row = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-            left = ends[row] - np.arange(len(row))
-            while width < max(LENGTHS):
-                sums = sums[:-1] * np.uint64(0x9E3779B97F4A7C15) + value[width:]
-                width += 1
-                if width in LENGTHS:
-                    mixed = (sums ^ sums >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-                    inside = np.flatnonzero(left[: len(mixed)] >= width)
-                    yield first + row[inside], (mixed >> np.uint64(64 - HASH_BITS))[inside].astype(np.int64)
+def _grams(ends: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and hash of every run of characters of some texts, a length at a time."""
+    with np.errstate(over="ignore"):
+        value = points.astype(np.uint64) + np.uint64(1)
+        sums, width = value, 1
+        row = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        left = ends[row] - np.arange(len(row))
+        while width < max(LENGTHS):
+            sums = sums[:-1] * np.uint64(0x9E3779B97F4A7C15) + value[width:]
+            width += 1
+            if width in LENGTHS:
+                mixed = (sums ^ sums >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+                inside = np.flatnonzero(left[: len(mixed)] >= width)
+                yield row[inside], (mixed >> np.uint64(64 - HASH_BITS))[inside].astype(np.int64)
 
 
 def _found(texts: pa.Array, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row and index of each of the given features in each text that holds it, once."""
+    """Row and index of each of the given features in each text that holds it, once; some texts at a time."""
     if not len(features):
         return
     place = np.full(1 << HASH_BITS, -1, np.int32)
     place[features] = np.arange(len(features))
-    hits = []
-    for row, gram in _grams(texts):
-        index = place[gram]
-        hit = np.flatnonzero(index >= 0)
-        hits.append(np.unique(row[hit].astype(np.int64) * len(features) + index[hit]))
-    if hits:
+    for first, ends, points in code_points(texts, lower=True):
+        hits = [np.zeros(0, np.int64)]
+        for row, gram in _grams(ends, points):
+            index = place[gram]
+            hit = np.flatnonzero(index >= 0)
+            hits.append(np.unique(row[hit].astype(np.int64) * len(features) + index[hit]))
         both = np.unique(np.concatenate(hits))
-        yield both // len(features), both % len(features)
+        yield first + both // len(features), both % len(features)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,14 +166,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         for i in range(batch.num_rows):
-            grams = [gram for _, gram in _grams(batch.column(0).slice(i, 1))]
-            if grams:
-                counts[0 if toxic[i] else 1][np.unique(np.concatenate(grams))] += 1
-    feature = np.flatnonzero(counts[0] | counts[1])
-    yield pa.record_batch(
-        [pa.array(feature.astype(np.int32)), *(pa.array(n[feature].astype(np.int64)) for n in counts)],
-        names=["feature", "in_toxic", "in_clean"],
-    )
+            for _, ends, points in code_points(batch.column(0).slice(i, 1), lower=True):
+                grams = [gram for _, gram in _grams(ends, points)]
+                if grams:
+                    counts[0 if toxic[i] else 1][np.unique(np.concatenate(grams))] += 1
+    feature = np.flatnonzero(counts[0] | counts[1]).astype(np.int32)
+    for low in range(0, len(feature), BATCH_ROWS):
+        part = feature[low : low + BATCH_ROWS]
+        yield pa.record_batch(
+            [pa.array(part), *(pa.array(n[part].astype(np.int64)) for n in counts)],
+            names=["feature", "in_toxic", "in_clean"],
+        )
 
 
 def logistic_regression(

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import time
 from datetime import datetime
 
 import numpy as np
@@ -26,6 +27,20 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 <footer>&copy; us</footer></body></html>"""
 
 
+@pytest.mark.parametrize("part", ['<a "', "<a '>", "<!", "<svg ", "<div>", "<div></b>", "<script ", "&", "<p class=\"x", "</"])
+def test_long_malformed_pages_end_soon(part):
+    """Time grows with the length of a page, not with its square."""
+    tree, begin = default_tree(), time.monotonic()
+    extract("<article><p>Some words.</p></article>" + part * (1_000_000 // len(part)), tree)
+    assert time.monotonic() - begin < 30
+
+
+def test_pictures_do_not_split_words_and_broken_tags_end():
+    tree = default_tree()
+    assert extract("<article><p>A wo<img src=x>rd.</p></article>", tree) == "A word."
+    assert extract("<article><p>One.</p><p title='>Two.</p><p>Three.</p></article>", tree) == "One. Two. Three."
+
+
 def test_main_text(spark):
     tree = default_tree()
     assert extract(PAGE, tree) == "A title Fish & chips,hot and fresh. Yes. So."

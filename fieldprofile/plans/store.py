@@ -48,6 +48,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder was last written, in milliseconds."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return fs.getFileStatus(hadoop_path).getModificationTime()
+
+
 class SnapshotStore:
     """A table kept as atomically published snapshots under `root`."""
 

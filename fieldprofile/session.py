@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: What Spark calls the folder it adds to a checkpoint directory.
+RANDOM_FOLDER = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
+
 class NoSharedFolderError(RuntimeError):
     """Raised when a job needs a shared folder and the session names none."""
 
@@ -49,10 +54,16 @@ def _shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_dir(spark: SparkSession, name: str, base_dir: str) -> str:
-    """The folder of a job that resumes: the same for every call on the same tables."""
-    key = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{_shared_root(spark)}/fieldprofile/{name}-{key}"
+def run_dir(spark: SparkSession, name: str, tables: str) -> str:
+    """The folder of a job that resumes: the same for every call on the same tables, in any session.
+
+    Spark adds a random folder to the directory that a session sets for checkpoints, so progress lies
+    beside it. A local session that names no directory has a temporary one, and nothing outlasts it.
+    """
+    root = _shared_root(spark)
+    parent, _, last = root.rpartition("/")
+    key = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    return f"{parent if RANDOM_FOLDER.fullmatch(last) else root}/fieldprofile-runs/{name}-{key}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldprofile.plans import jobs
-from fieldprofile.plans.store import ReportStore, SnapshotStore, is_folder
+from fieldprofile.plans.store import ReportStore, SnapshotStore, changed_at, is_folder
 from fieldprofile.session import run_dir
 from fieldprofile.sources.tables import ProfileSource
 from fieldprofile.streaming.profile_stream import (
@@ -34,9 +34,16 @@ def streamed_table(spark: SparkSession, base_dir: str, table_schema: str, table_
     return stream_source(spark, stream, table_schema, table_name, table.fields, table.ordinals)
 
 
+def _progress(spark: SparkSession, job: str, base_dir: str, table_name: str) -> str:
+    """Where a job keeps its progress on a table. A table of one file that was written anew is another one."""
+    path = f"{base_dir}/{table_name}.parquet"
+    version = "" if is_folder(spark, path) else f"@{changed_at(spark, path)}"
+    return run_dir(spark, job, path + version)
+
+
 def stream_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running order-free profile of store.rentals read as a stream."""
-    root = run_dir(spark, "stream_table_profile", base_dir)
+    root = _progress(spark, "stream_table_profile", base_dir, "rentals")
     sink = SnapshotStore(spark, f"{root}/profile")
     query = stream_profile(
         streamed_table(spark, base_dir, "store", "rentals"), f"{root}/checkpoint", sink
@@ -47,7 +54,7 @@ def stream_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-column value counts of store.payments read as a stream."""
-    root = run_dir(spark, "stream_value_frequencies", base_dir)
+    root = _progress(spark, "stream_value_frequencies", base_dir, "payments")
     sink = SnapshotStore(spark, f"{root}/frequencies")
     query = stream_value_counts(
         streamed_table(spark, base_dir, "store", "payments"), f"{root}/checkpoint", sink
@@ -58,7 +65,7 @@ def stream_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_upsert_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile staff.pay_records as it streams in, upserting into the stored report."""
-    root = run_dir(spark, "stream_upsert_report", base_dir)
+    root = _progress(spark, "stream_upsert_report", base_dir, "pay_records")
     store = ReportStore(spark, f"{root}/report")
     if store.current_path() is None:
         store.publish(jobs.stored_report(spark, base_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldprofile.functions.text import NUMERIC_REGEX, truncate_text
+from fieldprofile.functions.text import NUMERIC_REGEX, truncate_text, truncated_pattern
 from fieldprofile.operators.topk import LIST_SEPARATOR
 
 # Theta sketch size, as log2 of its nominal entries (16384). The sketch is exact while a column
@@ -22,6 +22,11 @@ PERCENTILE_ACCURACY = 10_000
 POINTS = 400
 # Distinct values that the most-frequent sketch follows per column; it is exact up to about that many.
 TRACKED_VALUES = 10_000
+# Groups taken from that sketch. A column with more groups than this has rare ones among the last of
+# them, since the last of so many holds less than half a percent of the rows.
+LISTED_GROUPS = 256
+# Groups picked at random among all different ones, for columns whose groups are all too rare to list.
+PICKED_GROUPS = 8
 
 
 def _cardinality(lg_entries: int) -> Column:
@@ -90,3 +95,47 @@ def approx_modes(
         F.array_join(F.transform("_top", lambda x: x["item"]), LIST_SEPARATOR).alias("modes"),
         F.array_join(F.transform("_top", lambda x: (-x["n"]).cast("string")), ", ").alias("estimated_counts"),
     )
+
+
+def summaries(cells: DataFrame, max_char_length: int = 100) -> DataFrame:
+    """One pass for everything in a report that may be estimated, one small row per column and task.
+
+    Returns (cid, approx_cardinality, lower, median, upper, values, other_values, patterns, other_patterns).
+    values and patterns list (item, count) for the most frequent truncated values and patterns, NULL left
+    out. A list is complete and exact up to LISTED_GROUPS groups. Beyond, a count is within 0.001 of the
+    column's rows, and groups rarer than that may be missing; the other lists hold a few of all groups.
+    """
+
+    def groups(name: str) -> list[Column]:
+        top = f"approx_top_k(_{name}, {LISTED_GROUPS}, {TRACKED_VALUES}) FILTER (WHERE _{name} IS NOT NULL)"
+        group = F.col(f"_{name}")
+        # The least hash of a group does not depend on how many rows hold it.
+        picked = [
+            F.min(F.when(group.isNotNull(), F.struct(F.xxhash64(F.lit(i), group).alias("hash"), group.alias("item"))))
+            for i in range(PICKED_GROUPS)
+        ]
+        rest = F.array_distinct(F.array_compact(F.array(*(p["item"] for p in picked))))
+        return [F.expr(top).alias(name), rest.alias(f"other_{name}")]
+
+    grouped = cells.select(
+        "cid",
+        "v",
+        truncate_text(F.col("v"), max_char_length).alias("_values"),
+        truncated_pattern(F.col("v"), max_char_length).alias("_patterns"),
+    ).groupBy("cid")
+    lists = [column for name in ("values", "patterns") for column in groups(name)]
+    found = grouped.agg(_cardinality(THETA_LG_ENTRIES), *_points(PERCENTILE_ACCURACY), *lists)
+    names = ("values", "other_values", "patterns", "other_patterns")
+    return found.select("cid", "approx_cardinality", *_quartiles(), *names)
+
+
+def listed_groups(found: DataFrame, name: str, null_counts: DataFrame) -> DataFrame:
+    """One of the lists of summaries as (cid, item, n), with the NULL groups of (cid, null_count).
+
+    Groups too rare for the list count as 0.
+    """
+    listed = found.select("cid", F.explode(name).alias("g")).select("cid", "g.item", F.col("g.count").alias("n"))
+    unlisted = F.array_except(f"other_{name}", F.transform(name, lambda g: g["item"]))
+    listed = listed.unionByName(found.select("cid", F.explode(unlisted).alias("item"), F.lit(0).cast("long").alias("n")))
+    nulls = null_counts.where("null_count > 0").selectExpr("cid", "string(NULL) AS item", "null_count AS n")
+    return listed.unionByName(nulls)

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fieldprofile.operators import analysis, approx, checks, collation
+from fieldprofile.operators import analysis, approx, checks, collation, dependencies, topk
 from fieldprofile.operators.frequencies import add_frequencies, cell_patterns, frequency_table, truncated_values
 from fieldprofile.operators.keys import foreign_keys
+from fieldprofile.operators.metrics import numeric_moments as numeric_moments_of_columns
 from fieldprofile.operators.quartiles import positional_quartiles as positional_quartile_values
 from fieldprofile.options import ProfileOptions
 from fieldprofile.plans.profile import Profiler
@@ -642,9 +643,42 @@ def approximate_report(p: Profiler) -> DataFrame:
     field is exact.
     """
     exact = p.profile_without_quartiles().drop("cardinality", "cid")
-    out = exact.join(p.keyed(approx.sketched_profile(p.cells)), KEY_COLS, "left")
+    return _sketched_report(p, exact.join(p.keyed(approx.sketched_profile(p.cells)), KEY_COLS, "left"))
+
+
+def approx_profile_fast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile both schemas from small summaries and replace the stored report.
+
+    Lists, cardinality and quartiles are estimated within stated bounds, the rest is exact. No value is
+    shuffled, so the cost is that of reading the tables three times, however many values they hold.
+    """
+    store = _stored(spark, base_dir, "approx_profile_fast")
+    store.replace(summary_report(profiler(spark, base_dir)))
+    return store.read().orderBy(*KEY_COLS)
+
+
+def summary_report(p: Profiler) -> DataFrame:
+    """A report made without counting distinct values; see approx.summaries for the bounds."""
+    stats = materialize(p.cell_stats)
+    found = materialize(approx.summaries(p.cells, p.options.max_char_length))
+    values, patterns = (approx.listed_groups(found, name, stats) for name in ("values", "patterns"))
+    rows = p.source.columns_frame()
+    for part in (
+        stats,
+        numeric_moments_of_columns(p.single_cells, stats, p.options.precision),
+        found.select("cid", "approx_cardinality", "lower", "median", "upper"),
+        topk.ranked_list(values, "item", p.options.max_modes, False, "modes"),
+        topk.ranked_list(patterns, "item", p.options.max_patterns, False, "popular_patterns"),
+        topk.ranked_list(patterns, "item", p.options.max_patterns, True, "rare_patterns"),
+    ):
+        # One row per column of the tables.
+        rows = rows.join(F.broadcast(part), "cid", "left")
+    return _sketched_report(p, rows.fillna(0, ["rec_count", "fill_count", "is_numeric", "is_timestamp"]))
+
+
+def _sketched_report(p: Profiler, rows: DataFrame) -> DataFrame:
     numeric = F.col("is_numeric") == 1
-    return out.select(
+    return rows.select(
         F.lit(p.options.version).alias("ver"),
         *KEY_COLS,
         "rec_count",
@@ -671,6 +705,12 @@ def approximate_report(p: Profiler) -> DataFrame:
     ).orderBy(*KEY_COLS)
 
 
+def functional_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of each table of staff and store are determined by up to three others."""
+    found = dependencies.functional_dependencies(source(spark, base_dir))
+    return found.orderBy("table_schema", "table_name", "field", "determinant")
+
+
 def resumable_schema_profile(
     spark: SparkSession, base_dir: str, stop_after: int | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fieldprofile.operators import analysis, approx, checks, collation, dependencies, topk
+from fieldprofile.operators import analysis, approx, checks, collation, dependencies, formats, topk
 from fieldprofile.operators.frequencies import add_frequencies, cell_patterns, frequency_table, truncated_values
 from fieldprofile.operators.keys import foreign_keys
 from fieldprofile.operators.metrics import numeric_moments as numeric_moments_of_columns
@@ -711,6 +711,41 @@ def functional_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.orderBy("table_schema", "table_name", "field", "determinant")
 
 
+def column_grammar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expressions that describe the formats of every text column, usable as validation rules."""
+    tables = source(spark, base_dir)
+    texts = [
+        (c.table_schema, c.table_name, c.field)
+        for c in tables.columns
+        if tables.tables[c.tid].stored_types()[c.field] == "string"
+    ]
+    chosen = tables.only(texts)
+    found = chosen.with_keys(formats.column_formats(chosen.cells()))
+    return found.select(*KEY_COLS, "expression", "matched_rows", "share").orderBy(*KEY_COLS, "expression")
+
+
+def screen_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set aside rows of the latest year's load of pay_records that do not look like earlier ones.
+
+    Accepted rows and rows set aside are written to a table each; the latter are returned, with the names
+    of the columns concerned.
+    """
+    rows = spark.read.parquet(f"{base_dir}/pay_records.parquet")
+    latest = rows.agg(F.date_trunc("year", F.max("loaded_at")).cast(rows.schema["loaded_at"].dataType)).first()[0]
+    accepted, aside = screen_load(rows.where(F.col("loaded_at") >= latest), rows.where(F.col("loaded_at") < latest))
+    root = work_dir(spark, "screen_latest_load")
+    accepted.write.parquet(f"{root}/accepted")
+    aside.write.parquet(f"{root}/set_aside")
+    return spark.read.parquet(f"{root}/set_aside")
+
+
+def screen_load(load: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a load that look like the history, and the others with their unusual_fields."""
+    judged = formats.unusual_fields(load, history)
+    unusual = F.size("unusual_fields") > 0
+    return judged.where(~unusual).drop("unusual_fields"), judged.where(unusual)
+
+
 def resumable_schema_profile(
     spark: SparkSession, base_dir: str, stop_after: int | None = None
 ) -> DataFrame:

@@ -711,6 +711,26 @@ def functional_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.orderBy("table_schema", "table_name", "field", "determinant")
 
 
+def report_read_by_name(spark: SparkSession, base_dir: str, name: str = "profile") -> DataFrame:
+    """The stored report as readers of one lasting name see it after each of three runs.
+
+    Schema staff replaces what is stored, schema store is added by key, and a run of one table only
+    replaces everything again.
+    """
+    store = ReportStore(spark, work_dir(spark, "report_read_by_name"), view=name)
+    store.publish(spark.createDataFrame([], store.schema))
+    runs = (
+        (store.replace, {"schemas": "staff"}),
+        (store.upsert, {"schemas": "store"}),
+        (store.replace, {"schemas": "staff", "table_name": "departments"}),
+    )
+    readings = []
+    for number, (write, selection) in enumerate(runs, start=1):
+        write(profiler(spark, base_dir, **selection).report())
+        readings.append(spark.table(name).select(F.lit(number).alias("run"), "*"))
+    return readings[0].unionByName(readings[1]).unionByName(readings[2]).orderBy("run", *KEY_COLS)
+
+
 def column_grammar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expressions that describe the formats of every text column, usable as validation rules."""
     tables = source(spark, base_dir)

@@ -103,11 +103,23 @@ class SnapshotStore:
 
 
 class ReportStore(SnapshotStore):
-    """A stored report kept as atomically published snapshots under `root`."""
+    """A stored report kept as atomically published snapshots under `root`.
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = KEY):
+    With a view, the report can also be queried by that name in the session's catalog. The view always
+    shows the snapshot published last; a query that is already running keeps the one it began with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = KEY, view: str | None = None):
         super().__init__(spark, root, REPORT_SCHEMA)
         self.key = list(key)
+        self.view = view
+
+    def publish(self, frame: DataFrame) -> str:
+        path = super().publish(frame)
+        if self.view:
+            name = ".".join(f"`{part}`" for part in self.view.split("."))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        return path
 
     def replace(self, report: DataFrame) -> str:
         """Mode table: the stored report becomes exactly these rows."""

@@ -186,5 +186,8 @@ def test_nearest_vectors_against_all_pairs(spark):
         order = [j for j in np.lexsort((np.arange(300), -np.round(score, 9))) if j != i][:5]
         assert found.score.tolist() == pytest.approx(score[order].tolist())
         assert set(found.vec_id) <= {j for j in range(300) if score[j] >= score[order[-1]] - 1e-9}
+        # Of equal vectors, those with the smallest ids are found, and they come in that order.
+        equal = [j for j in found.vec_id if 50 <= j < 60]
+        assert equal == [j for j in range(50, 60) if j != i][: len(equal)]
     assert got.query_id.nunique() == 15
     assert nearest(given.limit(0), F.lit(True)).count() == 0

@@ -415,13 +415,13 @@ def column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def declared_type_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns whose declared type disagrees with the type their values show."""
-    metrics = profiler(spark, base_dir).metrics()
+    metrics = profiler(spark, base_dir).metrics(cardinality=False)
     return analysis.declared_type_mismatch(metrics, catalog(spark, base_dir))
 
 
 def completeness_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill summary per table."""
-    return analysis.completeness_by_table(profiler(spark, base_dir).metrics())
+    return analysis.completeness_by_table(profiler(spark, base_dir).metrics(cardinality=False))
 
 
 def type_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fieldprofile.operators import analysis, approx, checks, collation, dependencies, formats, topk
+from fieldprofile.operators import (
+    analysis, approx, checks, collation, dependencies, formats, misspellings, orders, overlaps, topk
+)
 from fieldprofile.operators.frequencies import add_frequencies, cell_patterns, frequency_table, truncated_values
 from fieldprofile.operators.keys import foreign_keys
 from fieldprofile.operators.metrics import numeric_moments as numeric_moments_of_columns
@@ -733,15 +735,45 @@ def report_read_by_name(spark: SparkSession, base_dir: str, name: str = "profile
 
 def column_grammar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expressions that describe the formats of every text column, usable as validation rules."""
-    tables = source(spark, base_dir)
-    texts = [
+    chosen = _text_columns(source(spark, base_dir))
+    found = chosen.with_keys(formats.column_formats(chosen.cells()))
+    return found.select(*KEY_COLS, "expression", "matched_rows", "share").orderBy(*KEY_COLS, "expression")
+
+
+def _text_columns(tables: ProfileSource) -> ProfileSource:
+    """The same tables with only the columns stored as text."""
+    return tables.only(
         (c.table_schema, c.table_name, c.field)
         for c in tables.columns
         if tables.tables[c.tid].stored_types()[c.field] == "string"
-    ]
-    chosen = tables.only(texts)
-    found = chosen.with_keys(formats.column_formats(chosen.cells()))
-    return found.select(*KEY_COLS, "expression", "matched_rows", "share").orderBy(*KEY_COLS, "expression")
+    )
+
+
+def value_misspellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rare values of text columns that are one typing error away from a common one, with that one."""
+    chosen = _text_columns(source(spark, base_dir))
+    found = chosen.with_keys(misspellings.misspellings(chosen.cells()))
+    return found.drop("cid").orderBy(*KEY_COLS, "value")
+
+
+def joinable_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of columns of staff and store that share at least half of their values, by estimate."""
+    tables = source(spark, base_dir)
+    found = overlaps.overlapping_columns(tables.cells())
+    keys = tables.columns_frame().select("cid", F.struct(*KEY_COLS).alias("key"))
+    for side in "ab":
+        # One row per column of the tables.
+        found = found.join(F.broadcast(keys.toDF(f"cid_{side}", f"key_{side}")), f"cid_{side}")
+    first, second = F.least("key_a", "key_b"), F.greatest("key_a", "key_b")
+    names = [(f"{short}_{side}", key[column])
+             for side, key in (("a", first), ("b", second))
+             for short, column in zip(("schema", "table", "field"), KEY_COLS, strict=True)]
+    return found.select(*(value.alias(name) for name, value in names), "overlap").orderBy(*(name for name, _ in names))
+
+
+def order_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of each table that rise whenever another one rises, but for at most 5% of the rows."""
+    return orders.order_dependencies(source(spark, base_dir)).orderBy("table_schema", "table_name", "field_a", "field_b")
 
 
 def screen_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fieldprofile.operators import (
-    analysis, approx, checks, collation, dependencies, formats, misspellings, orders, overlaps, topk
+    analysis, approx, checks, collation, daily, dependencies, formats, misspellings, orders, overlaps, topk
 )
 from fieldprofile.operators.frequencies import add_frequencies, cell_patterns, frequency_table, truncated_values
 from fieldprofile.operators.keys import foreign_keys
@@ -776,6 +776,13 @@ def order_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.order_dependencies(source(spark, base_dir)).orderBy("table_schema", "table_name", "field_a", "field_b")
 
 
+def rolling_profile_from_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile the last 90 days of payments at every month's end, from one stored summary a day and column."""
+    stored = f"{work_dir(spark, 'daily_summaries')}/payments"
+    daily.daily_summaries(spark.read.parquet(f"{base_dir}/payments.parquet"), "paid_at").write.parquet(stored)
+    return daily.rolling_profile(spark.read.parquet(stored)).orderBy("range_end", "field")
+
+
 def screen_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Set aside rows of the latest year's load of pay_records that do not look like earlier ones.
 

@@ -13,6 +13,8 @@ than per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,15 @@ from fieldprofile.functions.text import (
 )
 
 
-def frequency_table(cells: DataFrame, max_char_length: int) -> DataFrame:
-    """Count rows per column and distinct whole value.
+def frequency_table(cells: DataFrame, max_char_length: int, keys: Sequence[str] = ("cid",)) -> DataFrame:
+    """Count rows per column and distinct whole value; other keys than cid count each column in parts.
 
     Input: (cid, v). Output: cid, head (the value, or its first max_char_length characters
     when it is longer in bytes), digest (SHA-256 of a long value, NULL otherwise), n (rows),
     len (UTF-8 byte length), num_long and x_long (numeric test and value of a long value, read
     before truncation). The NULL cells of a column form one group with head NULL.
     """
-    return uncounted(cells, max_char_length).groupBy("cid", "head", "digest").agg(
+    return uncounted(cells, max_char_length, keys).groupBy(*keys, "head", "digest").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("len").alias("len"),
         F.max("num_long").alias("num_long"),
@@ -53,11 +55,11 @@ def add_frequencies(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
-def uncounted(cells: DataFrame, max_char_length: int) -> DataFrame:
+def uncounted(cells: DataFrame, max_char_length: int, keys: Sequence[str] = ("cid",)) -> DataFrame:
     """The columns of frequency_table for every cell, each a group of one row."""
     long_value = F.octet_length("v") > max_char_length
     return cells.select(
-        "cid",
+        *keys,
         F.when(long_value, F.substring("v", 1, max_char_length)).otherwise(F.col("v")).alias("head"),
         F.when(long_value, F.unhex(F.sha2("v", 256))).alias("digest"),
         F.octet_length("v").alias("len"),
@@ -69,7 +71,7 @@ def uncounted(cells: DataFrame, max_char_length: int) -> DataFrame:
     )
 
 
-def describe_groups(freq: DataFrame) -> DataFrame:
+def describe_groups(freq: DataFrame, keys: Sequence[str] = ("cid",)) -> DataFrame:
     """Add, per distinct value, what the metrics read from it.
 
     value: the truncated value shown in modes; pattern: its character pattern; filled: neither
@@ -85,7 +87,7 @@ def describe_groups(freq: DataFrame) -> DataFrame:
         F.when(is_long, F.col("num_long")).otherwise(F.col("head").rlike(NUMERIC_REGEX)), F.lit(False)
     )
     return freq.select(
-        "cid",
+        *keys,
         "head",
         "digest",
         "n",

@@ -6,6 +6,8 @@ row per column before the (tiny) shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ def _included(ignore_blanks: bool):
     return F.col("filled") if ignore_blanks else F.lit(True)
 
 
-def column_stats(groups: DataFrame, precision: int = 4, ignore_blanks: bool = False) -> DataFrame:
+def column_stats(
+    groups: DataFrame, precision: int = 4, ignore_blanks: bool = False, keys: Sequence[str] = ("cid",)
+) -> DataFrame:
     """Order-free metrics of every column that has at least one row.
 
     rec_count, fill_count, fill_rate, cardinality, min/max/ave_length, is_numeric,
@@ -26,7 +30,7 @@ def column_stats(groups: DataFrame, precision: int = 4, ignore_blanks: bool = Fa
     inc = _included(ignore_blanks)
     numeric_vote = F.when(inc, F.col("num_ok").cast("int"))
     ts_vote = F.when(inc, F.coalesce((F.col("pattern") == TIMESTAMP_PATTERN), F.lit(False)).cast("int"))
-    agg = groups.groupBy("cid").agg(
+    agg = groups.groupBy(*keys).agg(
         F.sum("n").alias("rec_count"),
         F.sum(F.when(F.col("filled"), F.col("n")).otherwise(F.lit(0))).alias("fill_count"),
         F.count("head").alias("cardinality"),
@@ -46,7 +50,7 @@ def column_stats(groups: DataFrame, precision: int = 4, ignore_blanks: bool = Fa
     numeric = F.col("is_numeric") == 1
     timestamp = F.col("is_timestamp") == 1
     return agg.select(
-        "cid",
+        *keys,
         F.col("rec_count").cast("long").alias("rec_count"),
         F.col("fill_count").cast("long").alias("fill_count"),
         ratio_half_up(F.col("fill_count"), F.col("rec_count"), precision).alias("fill_rate"),

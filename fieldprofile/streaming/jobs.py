@@ -13,6 +13,7 @@ from fieldprofile.plans import jobs
 from fieldprofile.plans.store import ReportStore, SnapshotStore, changed_at, is_folder
 from fieldprofile.session import run_dir
 from fieldprofile.sources.tables import ProfileSource
+from fieldprofile.streaming.event_days import EventDays
 from fieldprofile.streaming.profile_stream import (
     stream_profile,
     stream_report_upserts,
@@ -22,7 +23,9 @@ from fieldprofile.streaming.profile_stream import (
 )
 
 
-def streamed_table(spark: SparkSession, base_dir: str, table_schema: str, table_name: str) -> ProfileSource:
+def streamed_table(
+    spark: SparkSession, base_dir: str, table_schema: str, table_name: str, files_per_batch: int | None = 1
+) -> ProfileSource:
     """The catalog's columns of one table, with the table read as a stream of its files."""
     batch = jobs.source(spark, base_dir, schemas=table_schema, table_name=table_name)
     table = batch.tables[0]
@@ -30,7 +33,7 @@ def streamed_table(spark: SparkSession, base_dir: str, table_schema: str, table_
     if is_folder(spark, f"{base_dir}/{files}"):
         # Spark writes a table as a folder of part files; new parts are its new rows.
         folder, files = f"{base_dir}/{files}", "*"
-    stream = table_stream(spark, folder, files, table.frame.schema)
+    stream = table_stream(spark, folder, files, table.frame.schema, files_per_batch)
     return stream_source(spark, stream, table_schema, table_name, table.fields, table.ordinals)
 
 
@@ -74,3 +77,16 @@ def stream_upsert_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return store.read()
+
+
+def profile_by_event_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of store.rentals for each day of rental, finished 30 days after the day's end.
+
+    Files carry no order among themselves, so all that have arrived make one batch; those that
+    arrive before a later run hold later rows.
+    """
+    root = _progress(spark, "profile_by_event_window", base_dir, "rentals")
+    rentals = streamed_table(spark, base_dir, "store", "rentals", files_per_batch=None)
+    days = EventDays(rentals, "rental_ts", "last_update", root, grace_days=30)
+    days.advance()
+    return days.read()

@@ -55,15 +55,16 @@ def table_stream(
     folder: str,
     file_glob: str,
     schema: StructType,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
-    """A table read as a stream from the Parquet files of a folder that match file_glob."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    """A table read as a stream from the Parquet files of a folder that match file_glob.
+
+    Without files_per_batch, all files that have arrived make one batch.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def stream_source(

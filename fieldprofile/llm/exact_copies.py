@@ -1,13 +1,16 @@
 """Find documents whose texts are the same but for white space, without comparing all of them.
 
 Groups are refined step by step: documents of equal length, then of equal leading characters, then
-of equal SHA-256. Each step looks only at what the one before could not tell apart. The first two
-steps move a few numbers per document; texts are read again only for documents that still have a
-possible partner. Everything is DataFrame expressions.
+of equal SHA-256. Each step looks only at what the one before could not tell apart, and only texts that
+the first two could not tell apart are hashed as a whole.
 
-A group of any size is safe: counts and the choice of the document that stays are partial
-aggregates, so a text that a third of all documents share reaches the shuffle once per task, and
-joins back to documents have one row per group on their other side.
+No text is ever shuffled. What a step leaves open goes to every task as a bitmap of fixed size, in which
+each group sets one bit. Two groups may share a bit; then the next step looks at a few texts more, and the
+result is the same. Everything is DataFrame expressions.
+
+A group of any size is safe: counts and the choice of the document that stays are partial aggregates, so a
+text that a third of all documents share reaches the shuffle once per task. Groups that hold a ten-thousandth
+of the documents or more, ten thousand at most, are broadcast to their documents; smaller ones are joined.
 
 Defined results for odd rows: a NULL text counts as empty, and all empty texts are copies of each
 other. Rows without an id are left out. Rows that share an id are separate members of their
@@ -23,6 +26,11 @@ from fieldprofile.session import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 HEAD_CHARACTERS = 64
+#: Bits of a step's bitmap, 8 MB in all, and of one of its rows, which Spark's bitmap functions fix.
+BITMAP_BITS = 1 << 26
+ROW_BITS = 1 << 15
+#: The largest number of groups that are broadcast.
+LARGE_GROUPS = 10_000
 
 
 def copy_groups(
@@ -34,35 +42,27 @@ def copy_groups(
     text_sha256 is the digest of the text without white space. Documents that cannot have a copy
     need none and get NULL, unless digest_all asks for it.
     """
-    texts = docs.select(
+    bodies = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
-        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+        F.length(_text(text_col)).alias("n_chars"),
+        F.regexp_replace(_text(text_col), WHITE_SPACE, "").alias("body"),
     ).where("doc_id IS NOT NULL")
-    measured = materialize(
-        texts.select("doc_id", F.length("text").alias("n_chars"), _squeezed("text").alias("body"))
-        .select(
+    size = F.length("body")
+    head = F.xxhash64(size, F.substring("body", 1, HEAD_CHARACTERS))
+    measured = materialize(bodies.select(size.alias("size"), head.alias("head")))
+    same_size = _marked(measured, _repeated(measured, F.xxhash64("size")), F.xxhash64("size"))
+    same_head = _repeated(same_size.where("marked"), F.col("head"))
+
+    digest = F.sha2("body", 256)
+    hashed = materialize(
+        _marked(bodies, same_head, head).select(
             "doc_id",
             "n_chars",
-            F.length("body").alias("size"),
-            F.xxhash64(F.substring("body", 1, HEAD_CHARACTERS)).alias("head"),
-        ),
-    )
-    same_size = _repeated(measured, "size")
-    same_head = _repeated(measured.join(same_size, "size", "left_semi"), "size", "head")
-    open_ids = (
-        measured.join(same_head, ["size", "head"], "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max("n_chars").alias("n_chars"))
-    )
-    digest = F.sha2(_squeezed("text"), 256)
-    hashed = texts.join(open_ids, "doc_id", "left").select(
-        "doc_id",
-        F.col("n_chars").isNotNull().alias("open"),
-        F.length("text").alias("n_chars"),
-        (digest if digest_all else F.when(F.col("n_chars").isNotNull(), digest)).alias("text_sha256"),
+            F.col("marked").alias("open"),
+            (digest if digest_all else F.when(F.col("marked"), digest)).alias("text_sha256"),
+        )
     )
-    hashed = materialize(hashed)
-    groups = (
+    groups = materialize(
         hashed.where("open")
         .groupBy("text_sha256")
         .agg(
@@ -72,9 +72,13 @@ def copy_groups(
         .where("members > 1")
         .select("text_sha256", (-F.col("best.rank")).alias("first_id"), "members")
     )
+    is_large = F.col("members") * LARGE_GROUPS >= hashed.count()
+    tried = hashed.join(F.broadcast(groups.where(is_large)), "text_sha256", "left")
     # Documents without a possible copy skip the join, where their missing digests would meet.
-    alone = hashed.where("NOT open").selectExpr("*", "doc_id AS first_id", "1L AS members")
-    placed = hashed.where("open").join(groups, "text_sha256", "left").select(*alone.columns).union(alone)
+    rest = tried.where("open AND members IS NULL").drop("first_id", "members")
+    placed = tried.where("NOT open OR members IS NOT NULL").unionByName(
+        rest.join(groups.where(~is_large), "text_sha256", "left")
+    )
     keep_id = F.coalesce("first_id", "doc_id")
     return placed.select(
         "doc_id",
@@ -85,9 +89,29 @@ def copy_groups(
     )
 
 
-def _squeezed(text: str) -> Column:
-    return F.regexp_replace(text, WHITE_SPACE, "")
+def _text(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
 
+def _repeated(rows: DataFrame, key: Column) -> DataFrame:
+    """A bitmap of the keys, given as hashes, that occur more than once: at most 2048 rows of 4 KB."""
+    place = F.pmod("key", F.lit(BITMAP_BITS))
+    return (
+        rows.groupBy(key.alias("key"))
+        .count()
+        .where("count > 1")
+        .groupBy(F.floor(place / ROW_BITS).alias("bitmap_row"))
+        .agg(F.bitmap_construct_agg(place % ROW_BITS).alias("bits"))
+    )
 
-def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).count().where("count > 1").select(*keys)
+
+def _marked(rows: DataFrame, bitmap: DataFrame, key: Column) -> DataFrame:
+    """The rows with a column that says whether the bitmap has their key."""
+    place = F.pmod(key, F.lit(BITMAP_BITS))
+    byte = F.conv(F.hex(F.expr("substring(bits, bit DIV 8 + 1, 1)")), 16, 10).cast("long")
+    return (
+        rows.withColumns({"bitmap_row": F.floor(place / ROW_BITS), "bit": (place % ROW_BITS).cast("int")})
+        .join(F.broadcast(bitmap), "bitmap_row", "left")
+        .withColumn("marked", F.coalesce(F.getbit(byte, F.col("bit") % 8) == 1, F.lit(False)))
+        .drop("bitmap_row", "bit", "bits")
+    )

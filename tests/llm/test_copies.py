@@ -7,6 +7,7 @@ import re
 import numpy as np
 import xxhash
 
+from fieldprofile.llm import exact_copies
 from fieldprofile.llm.components import connected
 from fieldprofile.llm.exact_copies import copy_groups
 from fieldprofile.llm.simhash import anchors, fingerprint, links, near_copies
@@ -88,3 +89,17 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(300)] + [(500, 501), (7, 7), (None, 3)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(301)} | {500: 500, 501: 500}
+
+
+def test_exact_copies_with_shared_bits_and_groups_of_both_sizes(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "BITMAP_BITS", 8)
+    monkeypatch.setattr(exact_copies, "LARGE_GROUPS", 3)
+    texts = {i: f"{i % 40} " + "word " * (i % 5) for i in range(160)} | dict.fromkeys(range(160, 400), "one text")
+    texts[400] = "alone"
+    members = {}
+    for i, text in texts.items():
+        members.setdefault(text.replace(" ", ""), []).append(i)
+    assert {len(m) for m in members.values()} >= {1, 240} and any(1 < len(m) < 100 for m in members.values())
+    found = copy_groups(frame(spark, list(texts.items()))).collect()
+    want = [(i, min(m), len(m), i == min(m)) for m in members.values() for i in m]
+    assert sorted(tuple(r)[:4] for r in found) == sorted(want)

@@ -214,6 +214,10 @@ class ProfileSource:
         return ProfileSource(self.spark, tables)
 
     def with_keys(self, frame: DataFrame, cols: Iterable[str] = ("table_schema", "table_name", "field")) -> DataFrame:
-        """Attach the column key to a frame keyed by cid (a broadcast join on a small frame)."""
+        """Attach the column key to a frame keyed by cid, whose rows stay where they are.
+
+        Spark doesn't know how small the list of columns is, so it is told to broadcast it. Otherwise all
+        rows of a column would be sent to one task.
+        """
         keys = self.columns_frame().select("cid", *cols)
-        return keys.join(frame, "cid", "inner")
+        return F.broadcast(keys).join(frame, "cid", "inner")

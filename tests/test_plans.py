@@ -1,5 +1,7 @@
 """Plan shape: one scan per table, no Python in the report plan, partial aggregation."""
 
+import pytest
+
 from fieldprofile.operators.frequencies import frequency_table
 from fieldprofile.plans import jobs
 
@@ -31,3 +33,17 @@ def test_selected_table_is_the_only_one_read(spark, sf001):
     src = jobs.source(spark, sf001, schemas="store", table_name="payments")
     plan = plan_text(frequency_table(src.cells(), 100))
     assert "payments.parquet" in plan and "rentals.parquet" not in plan
+
+
+@pytest.mark.parametrize("name", ["truncate_values"])
+def test_cells_are_named_without_a_shuffle(spark, tmp_path, name):
+    rows = spark.range(50).selectExpr("id AS emp_no", "IF(id % 3 = 0, NULL, 'x') AS note")
+    rows.write.parquet(f"{tmp_path}/members.parquet")
+    listed = [("staff", "members", "emp_no", 1), ("staff", "members", "note", 2)]
+    catalog = spark.createDataFrame(
+        listed, "table_schema string, table_name string, column_name string, ordinal_position int"
+    )
+    catalog.write.parquet(f"{tmp_path}/catalog_columns.parquet")
+    plan = plan_text(getattr(jobs, name)(spark, str(tmp_path)))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning(cid" not in plan

@@ -35,7 +35,7 @@ def test_selected_table_is_the_only_one_read(spark, sf001):
     assert "payments.parquet" in plan and "rentals.parquet" not in plan
 
 
-@pytest.mark.parametrize("name", ["truncate_values", "mask_patterns"])
+@pytest.mark.parametrize("name", ["truncate_values", "mask_patterns", "text_values"])
 def test_cells_are_named_without_a_shuffle(spark, tmp_path, name):
     rows = spark.range(50).selectExpr("id AS emp_no", "IF(id % 3 = 0, NULL, 'x') AS note")
     rows.write.parquet(f"{tmp_path}/members.parquet")

@@ -25,7 +25,7 @@ from fieldprofile.operators import metrics, topk
 from fieldprofile.operators.ranks import pivot_quartiles, quartile_targets, select_ranks
 from fieldprofile.options import ProfileOptions
 from fieldprofile.report import BASE_COLUMNS, KEY, PROFILE_COLUMNS, REPORT_COLUMNS, REPORT_TYPES
-from fieldprofile.session import materialize
+from fieldprofile.session import bounded_tasks, materialize
 from fieldprofile.sources.tables import ProfileSource
 
 QUARTILE_COLUMNS = ("numeric_lower_quartile", "numeric_median", "numeric_upper_quartile")
@@ -48,10 +48,11 @@ class Profiler:
     ) -> Profiler:
         """A profiler over an already counted frequency table (as frequency_table returns).
 
-        Streaming runs keep that table as their state and profile it after every batch.
+        Streaming runs add up the tables of their batches and profile the sum after every batch.
         """
         profiler = cls(source, options)
-        profiler.__dict__["groups"] = materialize(freq_ops.describe_groups(frequencies))
+        with bounded_tasks(source.spark):
+            profiler.__dict__["groups"] = materialize(freq_ops.describe_groups(frequencies))
         return profiler
 
     # ------------------------------------------------------------------ shared inputs
@@ -63,7 +64,8 @@ class Profiler:
     def groups(self) -> DataFrame:
         """Described frequency table: one row per column and distinct whole value."""
         table = freq_ops.frequency_table(self.cells, self.options.max_char_length)
-        return materialize(freq_ops.describe_groups(table))
+        with bounded_tasks(self.source.spark):
+            return materialize(freq_ops.describe_groups(table))
 
     def _ranked_groups(self) -> DataFrame:
         return self.groups.where(F.col("filled")) if self.options.ignore_blanks else self.groups

@@ -6,6 +6,8 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 #: What Spark calls the folder it adds to a checkpoint directory.
 RANDOM_FOLDER = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
+#: Compressed bytes that a task which counts values reads from files and from a shuffle.
+COUNTING_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+
 
 class NoSharedFolderError(RuntimeError):
     """Raised when a job needs a shared folder and the session names none."""
@@ -74,3 +82,31 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     _shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run what is inside with these settings of the session, which has its own again afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def bounded_tasks(spark: SparkSession):
+    """Settings for counting values, under which the memory of a task doesn't grow with the tables.
+
+    Parquet files and shuffled values unfold to many times their size in a task's hash table, so a task
+    takes less of them than usual. A session that sets smaller sizes keeps its own.
+    """
+    size_of = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return settings(
+        spark, {key: str(min(size, size_of(spark.conf.get(key)))) for key, size in COUNTING_TASK_BYTES.items()}
+    )

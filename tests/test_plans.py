@@ -4,6 +4,7 @@ import pytest
 
 from fieldprofile.operators.frequencies import frequency_table
 from fieldprofile.plans import jobs
+from fieldprofile.session import COUNTING_TASK_BYTES, bounded_tasks
 
 
 def plan_text(df):
@@ -35,7 +36,7 @@ def test_selected_table_is_the_only_one_read(spark, sf001):
     assert "payments.parquet" in plan and "rentals.parquet" not in plan
 
 
-@pytest.mark.parametrize("name", ["truncate_values", "mask_patterns", "text_values"])
+@pytest.mark.parametrize("name", ["truncate_values", "mask_patterns", "text_values", "value_frequencies"])
 def test_cells_are_named_without_a_shuffle(spark, tmp_path, name):
     rows = spark.range(50).selectExpr("id AS emp_no", "IF(id % 3 = 0, NULL, 'x') AS note")
     rows.write.parquet(f"{tmp_path}/members.parquet")
@@ -47,3 +48,10 @@ def test_cells_are_named_without_a_shuffle(spark, tmp_path, name):
     plan = plan_text(getattr(jobs, name)(spark, str(tmp_path)))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "Exchange hashpartitioning(cid" not in plan
+
+
+def test_counting_reads_files_in_small_parts(spark):
+    before = {key: spark.conf.get(key) for key in COUNTING_TASK_BYTES}
+    with bounded_tasks(spark):
+        assert {key: int(spark.conf.get(key)) for key in COUNTING_TASK_BYTES} == COUNTING_TASK_BYTES
+    assert {key: spark.conf.get(key) for key in COUNTING_TASK_BYTES} == before

@@ -47,7 +47,12 @@ def frequency_table(cells: DataFrame, max_char_length: int, keys: Sequence[str]
 
 def add_frequencies(first: DataFrame, second: DataFrame) -> DataFrame:
     """The frequency table of two sets of rows together, from the table of each."""
-    return first.unionByName(second).groupBy("cid", "head", "digest").agg(
+    return sum_frequencies(first.unionByName(second))
+
+
+def sum_frequencies(tables: DataFrame) -> DataFrame:
+    """One frequency table from the rows of several."""
+    return tables.groupBy("cid", "head", "digest").agg(
         F.sum("n").alias("n"),
         F.max("len").alias("len"),
         F.max("num_long").alias("num_long"),

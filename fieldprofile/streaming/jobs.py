@@ -1,6 +1,6 @@
 """Streaming jobs over a folder of Parquet tables described by a column catalog.
 
-Each job reads one table of the folder as a stream (a file per micro-batch), keeps its state
+Each job reads one table of the folder as a stream (in a few micro-batches), keeps its counts
 and output under the session's checkpoint folder, and returns the output once every file
 that has arrived is processed.
 """
@@ -22,14 +22,23 @@ from fieldprofile.streaming.profile_stream import (
     table_stream,
 )
 
+#: Every batch ends with a profile of all rows so far, so their number must not grow with the table.
+BATCHES = 4
+#: Progress that an earlier version kept in another form is left alone.
+PROGRESS_FORMAT = 2
+
 
 def streamed_table(
-    spark: SparkSession, base_dir: str, table_schema: str, table_name: str, files_per_batch: int | None = 1
+    spark: SparkSession, base_dir: str, table_schema: str, table_name: str, batches: int = BATCHES
 ) -> ProfileSource:
-    """The catalog's columns of one table, with the table read as a stream of its files."""
+    """The catalog's columns of one table, with the table read as a stream of its files.
+
+    All files of the table make that many batches at most, however many there are.
+    """
     batch = jobs.source(spark, base_dir, schemas=table_schema, table_name=table_name)
     table = batch.tables[0]
     folder, files = base_dir, f"{table_name}.parquet"
+    files_per_batch = -(-len(table.frame.inputFiles()) // batches) or 1
     if is_folder(spark, f"{base_dir}/{files}"):
         # Spark writes a table as a folder of part files; new parts are its new rows.
         folder, files = f"{base_dir}/{files}", "*"
@@ -41,7 +50,7 @@ def _progress(spark: SparkSession, job: str, base_dir: str, table_name: str) ->
     """Where a job keeps its progress on a table. A table of one file that was written anew is another one."""
     path = f"{base_dir}/{table_name}.parquet"
     version = "" if is_folder(spark, path) else f"@{changed_at(spark, path)}"
-    return run_dir(spark, job, path + version)
+    return run_dir(spark, job, f"{path}{version}#{PROGRESS_FORMAT}")
 
 
 def stream_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +95,7 @@ def profile_by_event_window(spark: SparkSession, base_dir: str) -> DataFrame:
     arrive before a later run hold later rows.
     """
     root = _progress(spark, "profile_by_event_window", base_dir, "rentals")
-    rentals = streamed_table(spark, base_dir, "store", "rentals", files_per_batch=None)
+    rentals = streamed_table(spark, base_dir, "store", "rentals", batches=1)
     days = EventDays(rentals, "rental_ts", "last_update", root, grace_days=30)
     days.advance()
     return days.read()

@@ -1,13 +1,15 @@
 """Profiles of tables read as streams.
 
-A table read with Structured Streaming is turned into cells exactly as in batch runs, and the
-frequency table (one row per column and distinct whole value) becomes the streaming state:
-Spark keeps it in the checkpointed state store, so a stopped query resumes from its last
-committed batch without losing or double counting rows. After every micro-batch the complete
-state is profiled with the same plans as a batch run and published as a snapshot. Publishing
-a whole snapshot is idempotent, so a batch replayed after a failure writes the same result
-again. Late or repeated rows count like any other; nothing is dropped for lateness, so no
-watermark is needed.
+Every batch of a streamed table is turned into cells and counted exactly as in batch runs. Its counts
+(for a profile the frequency table: one row per column and distinct whole value) are kept as files of
+their own beside the stream's checkpoint. What is published after a batch comes from the counts of all
+batches so far, with the same plans as a batch run. Neither the counts nor their sum has to fit into
+memory, and no batch writes again what earlier ones have counted.
+
+A stopped query goes on after its last committed batch. A batch that is replayed after a failure writes
+its counts again, and only the last counts of each batch are read, so no row is lost or counted twice.
+Publishing a whole snapshot is idempotent too. Late or repeated rows count like any other; nothing is
+dropped for lateness, so no watermark is needed.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fieldprofile.operators.frequencies import frequency_table, truncated_values
+from fieldprofile.operators.frequencies import frequency_table, sum_frequencies, truncated_values
 from fieldprofile.options import ProfileOptions
 from fieldprofile.plans.profile import Profiler
-from fieldprofile.plans.store import ReportStore, SnapshotStore
+from fieldprofile.plans.store import ReportStore, SnapshotStore, list_names, path_exists
+from fieldprofile.report import KEY
+from fieldprofile.session import bounded_tasks
 from fieldprofile.sources.tables import ProfileSource, TableInput
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -81,23 +85,33 @@ def stream_source(
     )
 
 
-def run_complete(
-    aggregated: DataFrame,
+def run_counted(
+    cells: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    add: Callable[[DataFrame], DataFrame],
     checkpoint_location: str,
     handle: BatchHandler,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode, handing the whole state to `handle`.
+    """Count the cells of every batch and hand the counts of all batches so far to `handle`.
 
-    With available_now the query processes what has arrived and stops; otherwise it runs on
-    the given processing-time trigger until stopped.
+    count makes the counts of one batch, add those of several together. With available_now the query
+    processes what has arrived and stops; otherwise it runs on the given processing-time trigger until
+    stopped.
     """
-    writer = (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(handle)
-    )
+    spark, checkpoint = cells.sparkSession, checkpoint_location.rstrip("/")
+    if path_exists(spark, f"{checkpoint}/state"):
+        raise ValueError(f"{checkpoint} keeps its counts as streaming state; start with a new checkpoint folder")
+    kept = f"{checkpoint}-counts"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with bounded_tasks(batch.sparkSession):
+            SnapshotStore(spark, f"{kept}/{batch_id:012d}").publish(count(batch))
+        batches = [SnapshotStore(spark, f"{kept}/{name}").current_path() for name in list_names(spark, kept)]
+        handle(add(spark.read.parquet(*filter(None, batches))), batch_id)
+
+    writer = cells.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "10 seconds"
     )
@@ -113,14 +127,16 @@ def stream_profile(
 ) -> StreamingQuery:
     """Keep a running profile of a streamed table, published to `sink` after every batch."""
     options = options or ProfileOptions()
-    state = frequency_table(source.cells(), options.max_char_length)
+
+    def count(cells: DataFrame) -> DataFrame:
+        return frequency_table(cells, options.max_char_length)
 
     def handle(frequencies: DataFrame, batch_id: int) -> None:
         profiler = Profiler.from_frequencies(source, frequencies, options)
         rows = profiler.metrics().join(profiler.moments(), "cid", "left")
         sink.publish(rows.select(*STREAM_PROFILE_COLUMNS))
 
-    return run_complete(state, checkpoint_location, handle, available_now)
+    return run_counted(source.cells(), count, sum_frequencies, checkpoint_location, handle, available_now)
 
 
 def stream_value_counts(
@@ -131,18 +147,17 @@ def stream_value_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep per-column counts of truncated values of a streamed table, published per batch."""
-    counts = truncated_values(source.cells(), max_char_length).groupBy("cid", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    keys = source.columns_frame().select("cid", "table_schema", "table_name", "field")
+
+    def count(cells: DataFrame) -> DataFrame:
+        return truncated_values(cells, max_char_length).groupBy("cid", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def add(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("cid", "value").agg(F.sum("n").alias("n"))
 
     def handle(frequencies: DataFrame, batch_id: int) -> None:
-        rows = keys.join(frequencies, "cid").select(
-            "table_schema", "table_name", "field", "value", F.col("n").cast("long")
-        )
-        sink.publish(rows)
+        sink.publish(source.with_keys(frequencies).select(*KEY, "value", "n"))
 
-    return run_complete(counts, checkpoint_location, handle, available_now)
+    return run_counted(source.cells(), count, add, checkpoint_location, handle, available_now)
 
 
 def stream_report_upserts(
@@ -158,10 +173,12 @@ def stream_report_upserts(
     the stored report as one run would.
     """
     options = options or ProfileOptions()
-    state = frequency_table(source.cells(), options.max_char_length)
+
+    def count(cells: DataFrame) -> DataFrame:
+        return frequency_table(cells, options.max_char_length)
 
     def handle(frequencies: DataFrame, batch_id: int) -> None:
         profiler = Profiler.from_frequencies(source, frequencies, options)
         store.upsert(profiler.report())
 
-    return run_complete(state, checkpoint_location, handle, available_now)
+    return run_counted(source.cells(), count, sum_frequencies, checkpoint_location, handle, available_now)

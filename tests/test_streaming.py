@@ -9,7 +9,9 @@ from fieldprofile import ProfileSource, Profiler
 from fieldprofile.operators.frequencies import value_groups
 from fieldprofile.plans.resumable import ResumableRun, StopRequested
 from fieldprofile.plans.store import ReportStore, SnapshotStore
+from fieldprofile.report import REPORT_SCHEMA
 from fieldprofile.session import work_dir
+from fieldprofile.streaming import jobs as stream_jobs
 from fieldprofile.streaming.profile_stream import (
     STREAM_PROFILE_COLUMNS,
     stream_profile,
@@ -124,3 +126,20 @@ def test_resumable_run_skips_finished_tables(spark, folder):
     one = ResumableRun(spark, ReportStore(spark, f"{root}/one"), f"{root}/one_progress")
     one.run(tables, source_for)
     assert sorted(run.store.read().collect(), key=repr) == sorted(one.store.read().collect(), key=repr)
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "table", "output"), [("stream_table_profile", "store", "rentals", "profile")]
+)
+def test_many_files_make_few_batches(spark, tmp_path, job, schema, table, output):
+    # Each batch ends with a profile of all rows so far.
+    made_up_rows(spark, 0, 900).repartition(9).write.parquet(f"{tmp_path}/{table}.parquet")
+    columns = [(schema, table, name, i) for i, name in enumerate(["id", "name", "amount", "ts"], 1)]
+    spark.createDataFrame(
+        columns, "table_schema string, table_name string, column_name string, ordinal_position int"
+    ).write.parquet(f"{tmp_path}/catalog_columns.parquet")
+    spark.createDataFrame([], REPORT_SCHEMA).write.parquet(f"{tmp_path}/stored_report.parquet")
+    rows = getattr(stream_jobs, job)(spark, str(tmp_path)).where("field = 'id'")
+    assert rows.agg(F.sum("n" if "n" in rows.columns else "rec_count")).first()[0] == 900
+    published = SnapshotStore(spark, f"{stream_jobs._progress(spark, job, str(tmp_path), table)}/{output}").snapshots()
+    assert 1 < len(published) <= 5

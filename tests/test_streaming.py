@@ -129,7 +129,12 @@ def test_resumable_run_skips_finished_tables(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("job", "schema", "table", "output"), [("stream_table_profile", "store", "rentals", "profile"), ("stream_upsert_report", "staff", "pay_records", "report")]
+    ("job", "schema", "table", "output"),
+    [
+        ("stream_table_profile", "store", "rentals", "profile"),
+        ("stream_upsert_report", "staff", "pay_records", "report"),
+        ("stream_value_frequencies", "store", "payments", "frequencies"),
+    ],
 )
 def test_many_files_make_few_batches(spark, tmp_path, job, schema, table, output):
     # Each batch ends with a profile of all rows so far.

@@ -24,8 +24,15 @@ from fieldprofile.operators.frequencies import describe_groups, frequency_table
 from fieldprofile.operators.metrics import column_stats
 from fieldprofile.options import ProfileOptions
 from fieldprofile.plans.store import SnapshotStore
+from fieldprofile.session import settings
 from fieldprofile.sources.tables import ProfileSource
 
+#: Open days can hold more values than fit into memory, so they are kept on the executors' disks.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 DAY_MILLIS = 86_400_000
 #: Milliseconds from 1970 back to a time before the year 1.
 BEFORE_ALL_ROWS = -100_000_000_000_000
@@ -124,7 +131,8 @@ class EventDays:
         )
 
     def _start(self, writer, progress: str) -> StreamingQuery:
-        return writer.option("checkpointLocation", f"{self.root}/{progress}").trigger(availableNow=True).start()
+        with settings(self.spark, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.root}/{progress}").trigger(availableNow=True).start()
 
     def advance(self) -> None:
         """Take in all rows that have arrived since the last call, in this session or an earlier one."""

@@ -84,3 +84,11 @@ def test_no_rows_close_no_days(spark):
     days = days_of(spark, root)
     days.advance()
     assert days.read().count() == 0
+
+
+def test_open_days_are_kept_on_disk(spark):
+    root = work_dir(spark, "open_days")
+    spark.createDataFrame(made_up_rows(), SCHEMA).coalesce(1).write.parquet(f"{root}/input")
+    days_of(spark, root).advance()
+    offsets = spark.read.text(f"{root}/out/days-progress/offsets/*")
+    assert offsets.where(F.col("value").contains("RocksDBStateStoreProvider")).count() > 0

@@ -8,12 +8,12 @@ binary-smallest member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldprofile.functions.text import truncated_pattern, truncate_text
 from fieldprofile.operators.topk import LIST_SEPARATOR
-from fieldprofile.session import materialize
+from fieldprofile.session import bounded_tasks, materialize
 
 COLLATION = "UNICODE_CI_AI"
 
@@ -29,6 +29,27 @@ def _ranked(groups: DataFrame, k: int, ascending: bool, name: str) -> DataFrame:
     )
 
 
+def collated_groups(texts: DataFrame, collation: str = COLLATION) -> DataFrame:
+    """Rows per column and group of equal texts, from (cid, text, n): cid, n, shown.
+
+    Spark sorts collated texts to group them, with a slow comparison. Printable ASCII texts are equal under
+    UNICODE_CI_AI exactly when they are in lower case, so they are grouped by that. Only in columns that also
+    hold other texts, which may equal an ASCII one, are the groups compared under the collation.
+    """
+    text = F.col("text")
+    other = text.rlike("[^ -~]") if collation == COLLATION else text.isNotNull()
+    groups = texts.groupBy("cid", F.when(other, text).otherwise(F.lower(text)).alias("_g")).agg(
+        F.sum("n").alias("n"), F.min("text").alias("shown"), F.max(other).alias("other")
+    )
+    groups = materialize(groups)
+    # At most one row per column of the tables.
+    mixed = F.broadcast(groups.where("other").select("cid").distinct())
+    compared = groups.join(mixed, "cid", "left_semi").groupBy("cid", F.collate(F.col("shown"), collation).alias("_g"))
+    return groups.join(mixed, "cid", "left_anti").select("cid", "n", "shown").unionByName(
+        compared.agg(F.sum("n").alias("n"), F.min("shown").alias("shown")).select("cid", "n", "shown")
+    )
+
+
 def collated_profile(
     cells: DataFrame,
     max_char_length: int = 100,
@@ -44,26 +65,17 @@ def collated_profile(
     values only and the source is scanned once.
     Patterns fold every ASCII letter to 'a' before they are compared.
     """
-    distinct = materialize(cells.groupBy("cid", "v").agg(F.count(F.lit(1)).alias("n")))
-    keyed = distinct.select(
-        "cid",
-        "v",
-        "n",
-        F.collate(F.col("v"), collation).alias("_cv"),
-        truncate_text(F.col("v"), max_char_length).alias("_tv"),
-        truncated_pattern(F.col("v"), max_char_length, fold_case=True).alias("_pv"),
-    )
-    cardinality = (
-        keyed.where(F.col("v").isNotNull())
-        .groupBy("cid")
-        .agg(F.count_distinct(F.col("_cv")).alias("cardinality"))
-    )
-    values = keyed.groupBy("cid", F.collate(F.col("_tv"), collation).alias("_g")).agg(
-        F.sum("n").alias("n"), F.min(F.col("_tv")).alias("shown")
-    )
-    patterns = keyed.groupBy("cid", F.collate(F.col("_pv"), collation).alias("_g")).agg(
-        F.sum("n").alias("n"), F.min(F.col("_pv")).alias("shown")
+    with bounded_tasks(cells.sparkSession):
+        distinct = materialize(cells.groupBy("cid", "v").agg(F.count(F.lit(1)).alias("n")))
+
+    def groups(text: Column) -> DataFrame:
+        return collated_groups(distinct.select("cid", text.alias("text"), "n"), collation)
+
+    cardinality = groups(F.col("v")).where(F.col("shown").isNotNull()).groupBy("cid").agg(
+        F.count(F.lit(1)).alias("cardinality")
     )
+    values = groups(truncate_text(F.col("v"), max_char_length))
+    patterns = groups(truncated_pattern(F.col("v"), max_char_length, fold_case=True))
     out = (
         distinct.select("cid").distinct()
         .join(cardinality, "cid", "left")

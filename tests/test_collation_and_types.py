@@ -1,6 +1,8 @@
 """Profiles blind to case and accents, declared types, and limits other than the usual ones."""
 
-from fieldprofile.operators.collation import collated_profile
+from pyspark.sql import functions as F
+
+from fieldprofile.operators.collation import COLLATION, collated_groups, collated_profile
 from fieldprofile.options import ProfileOptions
 from fieldprofile.plans import jobs
 from fieldprofile.plans.profile import Profiler
@@ -21,6 +23,17 @@ def test_case_and_accents_do_not_count(spark):
     assert (rows[2].cardinality, rows[2].modes, rows[2].rare_patterns) == (0, None, None)
 
 
+def test_groups_are_those_of_the_collation(spark):
+    plain = [chr(i) for i in range(32, 127)]
+    plain += [a + b for a in "aZ-. 1" for b in "Az_' 2"]
+    rows = [(1, t, 1) for t in plain] + [(2, t, 1) for t in [*plain, "\uff11", "\u00c4", "a\n", "\x01", "stra\u00dfe", "STRASSE"]]
+    texts = spark.createDataFrame([*rows, (1, None, 3)], "cid int, text string, n int")
+    got = {tuple(r) for r in collated_groups(texts).select("cid", "n", "shown").collect()}
+    compared = texts.groupBy("cid", F.collate("text", COLLATION).alias("g")).agg(F.sum("n"), F.min("text"))
+    assert got == {tuple(r)[0:1] + tuple(r)[2:] for r in compared.collect()}
+    assert (1, 3, None) in got
+
+
 def test_declared_types_against_flags(spark, sf001):
     got = {(r.table_name, r.field): (r.data_type, r.is_numeric, r.is_timestamp)
            for r in jobs.declared_type_mismatch(spark, sf001).collect()}

@@ -20,6 +20,9 @@ COUNTING_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 32 << 20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
 }
+#: Spark joins small parts of a shuffle up to the size above but never splits one, so it starts with many.
+SHUFFLE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+LEAST_PARTS = 2000
 
 
 class NoSharedFolderError(RuntimeError):
@@ -107,6 +110,6 @@ def bounded_tasks(spark: SparkSession):
     takes less of them than usual. A session that sets smaller sizes keeps its own.
     """
     size_of = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    return settings(
-        spark, {key: str(min(size, size_of(spark.conf.get(key)))) for key, size in COUNTING_TASK_BYTES.items()}
-    )
+    values = {key: str(min(size, size_of(spark.conf.get(key)))) for key, size in COUNTING_TASK_BYTES.items()}
+    parts = int(spark.conf.get(SHUFFLE_PARTS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    return settings(spark, values | {SHUFFLE_PARTS: str(max(parts, LEAST_PARTS))})

@@ -6,7 +6,9 @@ import pytest
 
 from fieldprofile.operators.frequencies import frequency_table
 from fieldprofile.plans import jobs
-from fieldprofile.session import COUNTING_TASK_BYTES, bounded_tasks
+from fieldprofile.plans.profile import Profiler
+from fieldprofile.session import COUNTING_TASK_BYTES, bounded_tasks, settings
+from fieldprofile.sources.tables import ProfileSource
 
 
 def plan_text(df):
@@ -58,3 +60,15 @@ def test_counting_reads_files_in_small_parts(spark):
     with bounded_tasks(spark):
         assert {key: int(spark.conf.get(key)) for key in COUNTING_TASK_BYTES} == COUNTING_TASK_BYTES
     assert {key: spark.conf.get(key) for key in COUNTING_TASK_BYTES} == before
+
+
+def test_counted_values_fill_more_parts_than_the_session_shuffles_into(spark):
+    cells = spark.range(50_000).selectExpr("sha2(string(id), 256) AS v")
+    small = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    with settings(spark, small):
+        groups = Profiler(ProfileSource.from_frames(spark, {("s", "t"): cells})).groups
+        assert groups.rdd.getNumPartitions() > 10

@@ -20,6 +20,7 @@ from fieldprofile.llm.repeats import remove_repeats
 from fieldprofile.llm.simhash import near_copies
 from fieldprofile.llm.token_counts import token_counts
 from fieldprofile.llm.turns import repair
+from fieldprofile.session import work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,8 +71,10 @@ def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None =
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     known = pieces.read_vocabulary(path)
-    encoded = pieces.encode(table(spark, folder, "documents"), known)
-    return pieces.decode(encoded, known).select(
+    # Stored in between, so that no task runs the workers of both steps at once.
+    encoded = work_dir(spark, "pieces")
+    pieces.encode(table(spark, folder, "documents"), known).write.parquet(encoded)
+    return pieces.decode(spark.read.parquet(encoded), known).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256")
     )
 

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from fieldprofile.llm import queries
 from fieldprofile.llm.main_text import default_tree, extract, main_text
 from fieldprofile.llm.neighbours import nearest
 from fieldprofile.llm.packing import best_limits, byte_tokens, pack
@@ -191,3 +192,8 @@ def test_nearest_vectors_against_all_pairs(spark):
         assert equal == [j for j in range(50, 60) if j != i][: len(equal)]
     assert got.query_id.nunique() == 15
     assert nearest(given.limit(0), F.lit(True)).count() == 0
+
+
+def test_encoding_is_over_before_decoding_begins(spark, sf001):
+    plan = queries.encoded_documents(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1

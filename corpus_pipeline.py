@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldprofile.llm import toxicity
 from fieldprofile.llm.exact_copies import copy_groups
 from fieldprofile.llm.packing import byte_tokens, pack
-from fieldprofile.llm.repeats import remove_repeats, whole_characters
+from fieldprofile.llm.repeats import remaining_texts
 from fieldprofile.llm.simhash import near_copies
 from fieldprofile.session import work_dir
 
@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier one already holds."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    left = whole_characters(remove_repeats(docs, kept=others))
+    left = remaining_texts(docs, kept=others)
     values = {name: F.col("kept")[name] for name in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
     values["n_chars"] = F.length("text").cast("long")
     return left.select(*(values[name].alias(name) for name in docs.columns))

@@ -62,13 +62,31 @@ def remove_repeats(
     body holds the bytes that stay, spans the removed stretches (start and stop, in bytes), and
     kept is a struct of the columns named in the argument, if any.
     """
+    texts = _found_repeats(docs, id_col, text_col, length, kept)
+    added = StructType.fromDDL("body binary, spans array<struct<start:int,stop:int>>")
+    return texts.mapInArrow(_cut, StructType(texts.schema.fields[:-1] + added.fields))
+
+
+def remaining_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, *, kept: Sequence[str]
+) -> DataFrame:
+    """As whole_characters(remove_repeats(...)), in one Python step, so that a task has one worker instead of two."""
+    texts = _found_repeats(docs, id_col, text_col, length, kept)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _cut(batches):
+            yield _whole(batch.select(["doc_id", "kept", "text", "spans"]))
+
+    return texts.mapInArrow(run, texts.select("doc_id", "kept", "text").schema)
+
+
+def _found_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, kept: Sequence[str]) -> DataFrame:
+    """doc_id, text, kept, found: each document with its repeated passages, which may overlap."""
     texts = _texts(docs, id_col, text_col, kept)
     spans = (
         _spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     )
-    added = StructType.fromDDL("body binary, spans array<struct<start:int,stop:int>>")
-    schema = StructType(texts.schema.fields + added.fields)
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut, schema)
+    return texts.join(spans, "doc_id", "left")
 
 
 def repeated_spans(
@@ -497,22 +515,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def whole_characters(removed: DataFrame) -> DataFrame:
     """doc_id, kept, text: what stays of each text, with every character that was cut in two whole."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column(2), batch.column(3), strict=True):
-                data, at, parts = text.as_py().encode(), 0, []
-                for span in spans.as_py():
-                    start, stop = span["start"], span["stop"]
-                    while start < stop and data[start] & 0xC0 == 0x80:
-                        start += 1
-                    while stop > start and stop < len(data) and data[stop] & 0xC0 == 0x80:
-                        stop -= 1
-                    parts.append(data[at:start])
-                    at = stop
-                texts.append(b"".join([*parts, data[at:]]).decode())
-            yield pa.record_batch([*batch.columns[:2], pa.array(texts)], names=["doc_id", "kept", "text"])
-
     rows = removed.select("doc_id", "kept", "text", "spans")
-    return rows.mapInArrow(run, StructType(rows.schema.fields[:3]))
+    return rows.mapInArrow(lambda batches: map(_whole, batches), StructType(rows.schema.fields[:3]))
+
+
+def _whole(batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts = []
+    for text, spans in zip(batch.column(2), batch.column(3), strict=True):
+        data, at, parts = text.as_py().encode(), 0, []
+        for span in spans.as_py():
+            start, stop = span["start"], span["stop"]
+            while start < stop and data[start] & 0xC0 == 0x80:
+                start += 1
+            while stop > start and stop < len(data) and data[stop] & 0xC0 == 0x80:
+                stop -= 1
+            parts.append(data[at:start])
+            at = stop
+        texts.append(b"".join([*parts, data[at:]]).decode())
+    return pa.record_batch([*batch.columns[:2], pa.array(texts, pa.string())], names=["doc_id", "kept", "text"])

@@ -170,11 +170,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 grams = [gram for _, gram in _grams(ends, points)]
                 if grams:
                     counts[0 if toxic[i] else 1][np.unique(np.concatenate(grams))] += 1
-    feature = np.flatnonzero(counts[0] | counts[1]).astype(np.int32)
-    for low in range(0, len(feature), BATCH_ROWS):
-        part = feature[low : low + BATCH_ROWS]
+    for low in range(0, 1 << HASH_BITS, BATCH_ROWS):
+        part = counts[:, low : low + BATCH_ROWS]
+        feature = np.flatnonzero(part.any(axis=0))
         yield pa.record_batch(
-            [pa.array(part), *(pa.array(n[part].astype(np.int64)) for n in counts)],
+            [pa.array((low + feature).astype(np.int32)), *(pa.array(n[feature].astype(np.int64)) for n in part)],
             names=["feature", "in_toxic", "in_clean"],
         )
 

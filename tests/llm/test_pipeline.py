@@ -54,3 +54,10 @@ def test_characters_that_a_span_cuts_stay_whole(spark):
     docs = frame(spark, [(1, "\u00e9" + shared), (2, "x\u0129" + shared + "!"), (3, None)])
     left = whole_characters(remove_repeats(docs, kept=["lang"]))
     assert {r.doc_id: r.text for r in left.collect()} == {1: "\u00e9" + shared, 2: "x\u0129!", 3: ""}
+
+
+def test_a_task_that_cuts_passages_has_one_python_worker(spark, tmp_path):
+    docs = frame(spark, [(1, PASSAGE), (2, "x" + PASSAGE)])
+    plan = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan()
+    last_stage = plan.toString().split("Join")[0]
+    assert last_stage.count("MapInArrow") == 1

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldprofile.operators.frequencies import frequency_table
 from fieldprofile.plans import jobs
@@ -62,6 +63,15 @@ def test_counting_reads_files_in_small_parts(spark):
     assert {key: spark.conf.get(key) for key in COUNTING_TASK_BYTES} == before
 
 
+def test_a_task_that_counts_takes_few_rows_of_a_large_file(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("sha2(string(id), 256) AS v").coalesce(1)
+    rows.write.option("parquet.block.size", 1 << 20).parquet(f"{tmp_path}/t")
+    # Otherwise a small table is split by the number of cores.
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}), bounded_tasks(spark):
+        sizes = spark.read.parquet(f"{tmp_path}/t").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= 3 and max(r["count"] for r in sizes) < 200_000
+
+
 def test_counted_values_fill_more_parts_than_the_session_shuffles_into(spark):
     cells = spark.range(50_000).selectExpr("sha2(string(id), 256) AS v")
     small = {

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldprofile.functions.text import NUMERIC_REGEX, truncate_text, truncated_pattern
+from fieldprofile.functions.text import NUMERIC_REGEX, mask_pattern, truncate_text
 from fieldprofile.operators.topk import LIST_SEPARATOR
 
 # Theta sketch size, as log2 of its nominal entries (16384). The sketch is exact while a column
@@ -27,6 +27,9 @@ TRACKED_VALUES = 10_000
 LISTED_GROUPS = 256
 # Groups picked at random among all different ones, for columns whose groups are all too rare to list.
 PICKED_GROUPS = 8
+# Only one hash in 16 is below this one. Among more groups than are listed one always is, but for a chance
+# of 1 in 10 million, and the others need no comparing.
+LOW_HASH = -(1 << 63) + (1 << 60)
 
 
 def _cardinality(lg_entries: int) -> Column:
@@ -35,13 +38,22 @@ def _cardinality(lg_entries: int) -> Column:
     return F.theta_sketch_estimate(sketch).cast("long").alias("approx_cardinality")
 
 
+def _with_numbers(cells: DataFrame) -> DataFrame:
+    """The cells with _plain, whether a cell is a plain number, and _x, that number.
+
+    Other text is never cast: each failed cast costs an exception, which takes longer than all the rest.
+    """
+    plain = F.coalesce(F.col("v").rlike(NUMERIC_REGEX), F.lit(False))
+    return cells.withColumn("_plain", plain).withColumn("_x", F.when(F.col("_plain"), F.col("v").try_cast("double")))
+
+
 def _points(accuracy: int) -> list[Column]:
-    x = F.col("v").try_cast("double")
+    """What _quartiles reads, from the columns that _with_numbers adds."""
     fractions = [(i - 0.5) / POINTS for i in range(1, POINTS + 1)]
     return [
-        F.min(F.coalesce(F.col("v").rlike(NUMERIC_REGEX), F.lit(False)).cast("int")).alias("_numeric"),
-        F.count(x).alias("_n"),
-        F.percentile_approx(x, fractions, accuracy).alias("_points"),
+        F.min(F.col("_plain").cast("int")).alias("_numeric"),
+        F.count("_x").alias("_n"),
+        F.percentile_approx("_x", fractions, accuracy).alias("_points"),
     ]
 
 
@@ -67,12 +79,12 @@ def approx_quartiles(cells: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> D
     Returns (cid, lower, median, upper). Every value is one of the column's, and its rank is within
     0.01 * N of the exact one, for columns of any length.
     """
-    return cells.groupBy("cid").agg(*_points(accuracy)).where("_numeric = 1").select("cid", *_quartiles())
+    return _with_numbers(cells).groupBy("cid").agg(*_points(accuracy)).where("_numeric = 1").select("cid", *_quartiles())
 
 
 def sketched_profile(cells: DataFrame) -> DataFrame:
     """Estimated cardinality and quartiles in one pass: (cid, approx_cardinality, lower, median, upper)."""
-    sketches = cells.groupBy("cid").agg(_cardinality(THETA_LG_ENTRIES), *_points(PERCENTILE_ACCURACY))
+    sketches = _with_numbers(cells).groupBy("cid").agg(_cardinality(THETA_LG_ENTRIES), *_points(PERCENTILE_ACCURACY))
     return sketches.select("cid", "approx_cardinality", *_quartiles())
 
 
@@ -110,19 +122,17 @@ def summaries(cells: DataFrame, max_char_length: int = 100) -> DataFrame:
         top = f"approx_top_k(_{name}, {LISTED_GROUPS}, {TRACKED_VALUES}) FILTER (WHERE _{name} IS NOT NULL)"
         group = F.col(f"_{name}")
         # The least hash of a group does not depend on how many rows hold it.
+        hashes = [F.xxhash64(F.lit(i), group) for i in range(PICKED_GROUPS)]
         picked = [
-            F.min(F.when(group.isNotNull(), F.struct(F.xxhash64(F.lit(i), group).alias("hash"), group.alias("item"))))
-            for i in range(PICKED_GROUPS)
+            F.min(F.when(group.isNotNull() & (h < LOW_HASH), F.struct(h.alias("hash"), group.alias("item"))))
+            for h in hashes
         ]
         rest = F.array_distinct(F.array_compact(F.array(*(p["item"] for p in picked))))
         return [F.expr(top).alias(name), rest.alias(f"other_{name}")]
 
-    grouped = cells.select(
-        "cid",
-        "v",
-        truncate_text(F.col("v"), max_char_length).alias("_values"),
-        truncated_pattern(F.col("v"), max_char_length).alias("_patterns"),
-    ).groupBy("cid")
+    values = _with_numbers(cells).withColumn("_values", truncate_text(F.col("v"), max_char_length))
+    # The mask keeps the truncation mark, so this is the cell's truncated pattern.
+    grouped = values.withColumn("_patterns", mask_pattern(F.col("_values"))).groupBy("cid")
     lists = [column for name in ("values", "patterns") for column in groups(name)]
     found = grouped.agg(_cardinality(THETA_LG_ENTRIES), *_points(PERCENTILE_ACCURACY), *lists)
     names = ("values", "other_values", "patterns", "other_patterns")

@@ -664,10 +664,12 @@ def summary_report(p: Profiler) -> DataFrame:
     stats = materialize(p.cell_stats)
     found = materialize(approx.summaries(p.cells, p.options.max_char_length))
     values, patterns = (approx.listed_groups(found, name, stats) for name in ("values", "patterns"))
+    # Cells of other columns are left out before they are read as numbers.
+    numeric = p.single_cells.join(F.broadcast(stats.where("is_numeric = 1").select("cid")), "cid", "left_semi")
     rows = p.source.columns_frame()
     for part in (
         stats,
-        numeric_moments_of_columns(p.single_cells, stats, p.options.precision),
+        numeric_moments_of_columns(numeric, stats, p.options.precision),
         found.select("cid", "approx_cardinality", "lower", "median", "upper"),
         topk.ranked_list(values, "item", p.options.max_modes, False, "modes"),
         topk.ranked_list(patterns, "item", p.options.max_patterns, False, "popular_patterns"),

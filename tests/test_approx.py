@@ -4,7 +4,10 @@ from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
+from fieldprofile.operators import approx
 from fieldprofile.plans import jobs
+from fieldprofile.session import settings
+from fieldprofile.sources.tables import ProfileSource
 
 
 def test_approx_cardinality_bound(spark, sf001):
@@ -49,3 +52,16 @@ def test_approx_profile_matches_exact_elsewhere(spark, sf001):
         for col in ("rec_count", "fill_count", "modes", "min_length", "max_length", "is_numeric",
                     "is_timestamp", "numeric_min", "numeric_max", "popular_patterns", "rare_patterns"):
             assert getattr(a, col) == getattr(e, col), (key, col)
+
+
+def test_summaries_run_as_generated_code(spark):
+    rooms = spark.range(1000).selectExpr(
+        "concat('Room ', id) AS room", "id AS a", "id AS b", "id AS c", "CAST(id AS decimal(7,2)) AS d",
+        "IF(id % 3 = 0, 'x', NULL) AS e", "CAST(timestamp_seconds(id) AS timestamp_ntz) AS f",
+        "CAST(timestamp_seconds(id) AS timestamp_ntz) AS g",
+    )
+    cells = ProfileSource.from_frames(spark, {("s", "rooms"): rooms}).cells()
+    # Without this setting Spark goes on, much more slowly, when its generated code does not compile.
+    with settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        row = approx.summaries(cells).where("cid = 0").first()
+    assert {g["item"]: g["count"] for g in row.patterns} == {"Aaaa 9": 10, "Aaaa 99": 90, "Aaaa 999": 900}

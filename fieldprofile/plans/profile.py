@@ -63,7 +63,7 @@ class Profiler:
     @cached_property
     def groups(self) -> DataFrame:
         """Described frequency table: one row per column and distinct whole value."""
-        table = freq_ops.frequency_table(self.cells, self.options.max_char_length)
+        table = freq_ops.frequency_table(self.source.spread().cells(), self.options.max_char_length)
         with bounded_tasks(self.source.spark):
             return materialize(freq_ops.describe_groups(table))
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 RANDOM_FOLDER = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 #: Compressed bytes that a task which counts values reads from files and from a shuffle. A million rows of a file
-#: may take less than 20 MB, and nearly a GB in a task's hash table. Row groups of a file are never split.
+#: may take less than 20 MB, and nearly a GB in a task's hash table. Row groups of a file are never split, so their rows are shuffled before.
 COUNTING_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 8 << 20,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
 }
 #: Spark joins small parts of a shuffle up to the size above but never splits one, so it starts with many.
 SHUFFLE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

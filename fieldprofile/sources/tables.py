@@ -9,7 +9,7 @@ of columns and tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,6 +202,16 @@ class ProfileSource:
             out = out.unionByName(part)
         return out
 
+    def spread(self) -> ProfileSource:
+        """The same tables with their rows dealt out anew, in parts of even size.
+
+        Spark never splits a row group of a file, and the different values of a large one fill a task's memory.
+        """
+        return ProfileSource(
+            self.spark,
+            [replace(t, frame=t.frame.select(*map(qcol, t.fields)).hint("rebalance")) for t in self.tables],
+        )
+
     def only(self, keys: Iterable[tuple[str, str, str]]) -> ProfileSource:
         """The same tables with only the columns named by (schema, table, field)."""
         wanted = set(keys)

@@ -82,3 +82,15 @@ def test_counted_values_fill_more_parts_than_the_session_shuffles_into(spark):
     with settings(spark, small):
         groups = Profiler(ProfileSource.from_frames(spark, {("s", "t"): cells})).groups
         assert groups.rdd.getNumPartitions() > 10
+
+
+def test_rows_of_one_row_group_are_counted_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("sha2(string(id), 256) AS v").coalesce(1)
+    rows.write.parquet(f"{tmp_path}/t")
+    source = ProfileSource.from_frames(spark, {("s", "t"): spark.read.parquet(f"{tmp_path}/t")})
+    with bounded_tasks(spark):
+        rows = source.spread().tables[0].frame
+        # Reading the values keeps Spark from leaving them out of the shuffle.
+        sizes = [r.n for r in rows.groupBy(F.spark_partition_id()).agg(F.count("v").alias("n"), F.max("v")).collect()]
+    assert sum(sizes) == 400_000
+    assert len(sizes) >= 3 and max(sizes) < 200_000

@@ -3,7 +3,8 @@
 For each leading column the rows are dealt over range partitions and sorted there. A row breaks the order
 when a row with a smaller leading value has a greater value in the other column, so all that a partition
 has to know of those before it is their greatest values. These few numbers are found in a first pass and
-handed on; a second pass counts the rows that break the order, for all other columns at once.
+handed on; a second pass counts the rows that break the order, for all other columns at once. Most pairs of a
+large table are ruled out by some of its rows, so that only the others need all rows in order.
 
 Rows of one leading value may lie in several partitions, so a value that many rows share holds up no task.
 """
@@ -27,6 +28,10 @@ from fieldprofile.sources.tables import ProfileSource, TableInput
 SCHEMA = "table_schema string, table_name string, field_a string, field_b string, compared_rows long, breaking_rows long"
 #: A pair is left out when more than one row in this many breaks its order.
 ROWS_FOR_ONE_BREAK = 20
+#: With more rows than this, some are sorted first: a row that breaks the order among them does so among all.
+MANY_ROWS = 500_000
+#: One row in this many. They must be able to hold more breaking rows than a pair may have.
+FIRST_ROWS = 8
 
 
 @dataclass(frozen=True)
@@ -74,6 +79,9 @@ def table_orders(table: TableInput) -> list[tuple[str, str, int, int]]:
     found = []
     for i, lead in enumerate(names):
         compared = _compared_rows(rows, lead, [name for name in names if name != lead])
+        if compared and max(compared.values()) > MANY_ROWS:
+            broken = _breaking_rows(rows.sample(1 / FIRST_ROWS, seed=0), lead, list(compared))
+            compared = {name: n for name, n in compared.items() if broken[name] * ROWS_FOR_ONE_BREAK <= n}
         if compared:
             for name, breaking in _breaking_rows(rows, lead, list(compared)).items():
                 if breaking * ROWS_FOR_ONE_BREAK <= compared[name]:

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from fieldprofile.operators import orders
 from fieldprofile.operators.orders import order_dependencies
 from fieldprofile.sources.tables import ProfileSource
 
@@ -71,3 +72,19 @@ def test_tables_without_an_order(spark):
     assert orders_of(spark, spark.createDataFrame([], SCHEMA)) == []
     assert orders_of(spark, spark.createDataFrame([(1, 2)] * 5, "a int, b int")) == []
     assert orders_of(spark, spark.createDataFrame([("x",)], "text string")) == []
+
+
+def test_only_pairs_that_some_rows_leave_open_need_all_rows_in_order(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id AS a", "id * 2 AS b", "hash(id) AS c")
+    table = ProfileSource.from_frames(spark, {("s", "t"): rows}).tables[0]
+    expected = orders.table_orders(table)
+    search, searched = orders._breaking_rows, []
+
+    def watched(rows, lead, others):
+        searched.append((rows.count(), others))
+        return search(rows, lead, others)
+
+    monkeypatch.setattr(orders, "_breaking_rows", watched)
+    monkeypatch.setattr(orders, "MANY_ROWS", 1000)
+    assert orders.table_orders(table) == expected == [("a", "b", 4000, 0), ("b", "a", 4000, 0)]
+    assert [others for n, others in searched if n == 4000] == [["c1"], ["c0"]]
